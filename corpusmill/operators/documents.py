@@ -18,13 +18,15 @@ funnel them into one task. Instead:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.schemas import DOCUMENT_COLUMNS
 
 
-def best_scored(latest_a: DataFrame) -> DataFrame:
+def best_scored(latest_a: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per question: the highest scored answer (nulls last), ties to the lowest id."""
     best = F.max(
         F.struct(
@@ -34,7 +36,8 @@ def best_scored(latest_a: DataFrame) -> DataFrame:
             F.col("body"),
         )
     ).alias("_best")
-    return latest_a.groupBy("question_id").agg(best).select(
+    return latest_a.groupBy(*scope, "question_id").agg(best).select(
+        *scope,
         "question_id",
         F.col("_best.answer_id").alias("best_answer_id"),
         F.col("_best.score").alias("best_score"),
@@ -42,7 +45,9 @@ def best_scored(latest_a: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lookup(latest_q: DataFrame, latest_a: DataFrame, unique_questions: bool = True) -> DataFrame:
+def accepted_lookup(
+    latest_q: DataFrame, latest_a: DataFrame, unique_questions: bool = True, scope: Sequence[str] = ()
+) -> DataFrame:
     """Accepted answers that landed and belong to their question.
 
     Keyed on ``answer_id`` = ``accepted_answer_id`` only, so the answers side,
@@ -50,20 +55,24 @@ def accepted_lookup(latest_q: DataFrame, latest_a: DataFrame, unique_questions:
     shuffled again. The question id check is a filter after the join.
     """
     pairs = latest_q.where(F.col("accepted_answer_id").isNotNull()).select(
-        F.col("question_id").alias("_qid"), "accepted_answer_id"
+        *scope, F.col("question_id").alias("_qid"), "accepted_answer_id"
     )
     if not unique_questions:
-        pairs = pairs.repartition("accepted_answer_id").dropDuplicates(["accepted_answer_id", "_qid"])
+        pairs = pairs.repartition("accepted_answer_id").dropDuplicates([*scope, "accepted_answer_id", "_qid"])
     answers = latest_a.select(
+        *[F.col(c).alias(f"_a_{c}") for c in scope],
         F.col("answer_id").alias("acc_answer_id"),
         F.col("question_id").alias("acc_question_id"),
         F.col("body").alias("acc_body"),
         F.col("score").alias("acc_score"),
     )
+    cond = pairs["accepted_answer_id"] == answers["acc_answer_id"]
+    for c in scope:
+        cond = cond & (pairs[c] == answers[f"_a_{c}"])
     return (
-        pairs.join(answers, pairs["accepted_answer_id"] == answers["acc_answer_id"])
+        pairs.join(answers, cond)
         .where(F.col("_qid") == F.col("acc_question_id"))
-        .select(F.col("_qid").alias("question_id"), "accepted_answer_id", "acc_answer_id", "acc_body", "acc_score")
+        .select(*scope, F.col("_qid").alias("question_id"), "accepted_answer_id", "acc_answer_id", "acc_body", "acc_score")
     )
 
 
@@ -72,18 +81,23 @@ def chosen_answers(
     latest_a: DataFrame,
     keep_unanswered: bool = False,
     unique_questions: bool = True,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Question rows with their chosen answer.
 
     Adds ``answer_id``, ``response_body``, ``answer_score`` and
     ``by_acceptance`` to the columns of ``latest_q``. ``unique_questions``
     says whether ``latest_q`` has one row per ``question_id``; with one row per
-    (tag, question) it is False.
+    (tag, question) it is False. ``scope`` names columns both sides share and
+    must match on too, such as (user_name, tag) for self-ingested pages.
     """
-    best = best_scored(latest_a)
-    acc = accepted_lookup(latest_q, latest_a, unique_questions)
+    scope = list(scope)
+    best = best_scored(latest_a, scope)
+    acc = accepted_lookup(latest_q, latest_a, unique_questions, scope)
     how = "left" if keep_unanswered else "inner"
-    joined = latest_q.join(best, "question_id", how).join(acc, ["question_id", "accepted_answer_id"], "left")
+    joined = latest_q.join(best, [*scope, "question_id"], how).join(
+        acc, [*scope, "question_id", "accepted_answer_id"], "left"
+    )
     found = F.col("acc_answer_id").isNotNull()
     return joined.select(
         *[F.col(c) for c in latest_q.columns],
