@@ -33,6 +33,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` as Parquet and return the stored copy.
+
+    Later steps read the stored rows instead of recomputing the plan, and the
+    copy does not change when the inputs it came from are rewritten.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def staged(spark: SparkSession, df: DataFrame, near: str) -> tuple[DataFrame, str]:
     """Write ``df`` to a fresh staging folder next to ``near`` and read it back."""
     folder = f"{near.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
