@@ -67,6 +67,59 @@ DOCUMENTS = T.StructType(
 )
 
 
+class KeyedState:
+    """A Parquet table holding the newest row per key, merged batch by batch.
+
+    Rows are partitioned by a hash bucket of ``bucket_key``; a merge rewrites
+    only the buckets its rows fall in, keeping per key the row greatest on
+    ``order`` (descending, nulls last). Merging is idempotent and order-free.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: list[str],
+        order: tuple,
+        bucket_key: str,
+        buckets: int = 64,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.order = order
+        self.bucket_key = bucket_key
+        self.buckets = buckets
+        self.columns = [f.name for f in schema.fields]
+
+    def read(self) -> DataFrame:
+        full = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
+        if sinks.path_exists(self.spark, self.path):
+            return self.spark.read.schema(full).parquet(self.path).select(*self.columns)
+        return self.spark.createDataFrame([], self.schema)
+
+    def merge(self, rows: DataFrame) -> None:
+        bucket = F.pmod(F.xxhash64(F.col(self.bucket_key)), F.lit(self.buckets)).cast("int")
+        staging = f"{self.path}.staging-{uuid.uuid4().hex[:12]}"
+        new = sinks.materialize(self.spark, rows.select(*self.columns).withColumn("bucket", bucket), staging + "-new")
+        # At most ``buckets`` small integers reach the driver.
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        if touched:
+            full = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
+            old = (
+                self.spark.read.schema(full).parquet(self.path).where(F.col("bucket").isin(touched))
+                if sinks.path_exists(self.spark, self.path)
+                else self.spark.createDataFrame([], full)
+            )
+            merged = revisions.newest(old.unionByName(new), self.keys, self.order, payload=[*self.columns, "bucket"])
+            merged.select(*self.columns, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(staging)
+            sinks.overwrite_partitions(self.spark.read.schema(full).parquet(staging), self.path, ["bucket"])
+            sinks.remove_own_folder(self.spark, staging)
+        sinks.remove_own_folder(self.spark, staging + "-new")
+
+
 class DocumentStore:
     """Documents per (tag, question) kept current by merging landed rows."""
 

@@ -34,7 +34,9 @@ def newest(
     Columns in ``payload`` ride after the order fields; when rows tie on the
     whole order, the one greatest on the payload wins, which is deterministic.
     """
-    fields = list(dict.fromkeys([*order, *[c for c in payload if c not in keys]]))
+    fields = [c for c in dict.fromkeys([*order, *payload]) if c not in keys]
+    if not fields:
+        return df.select(*keys).distinct()
     best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_newest")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in fields])
 
