@@ -61,3 +61,66 @@ def documents(questions, answers, scope):
             a = choose(q, by_q[(s, qid)])
             out[(s, qid)] = (q["title"], q["body"], a["body"])
     return out
+
+
+# ---------------------------------------------------------------- text and retrieval
+
+import html as _html  # noqa: E402
+import math  # noqa: E402
+import re  # noqa: E402
+
+import regex as _regex  # noqa: E402
+
+_DROP = re.compile(r"<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>", re.I | re.S)
+_BREAK = re.compile(r"<br\s*/?>|</(p|div|li|pre|blockquote|h[1-6]|tr|title)>", re.I)
+_TAG = re.compile(r"<[A-Za-z/!][^>]*>")
+_TOKEN = _regex.compile(r"[\p{L}\p{N}_]+")
+
+
+def html_to_text(s):
+    if s is None:
+        return None
+    s = _TAG.sub("", _BREAK.sub("\n", _DROP.sub("", s)))
+    return _html.unescape(s).strip("\n")
+
+
+def tokens(s):
+    return _TOKEN.findall(s.lower()) if s is not None else []
+
+
+def corpus_text(title, qbody, rbody):
+    return "\n".join(p for p in (html_to_text(title), html_to_text(qbody), html_to_text(rbody)) if p is not None)
+
+
+def merged_corpus(doc_rows):
+    """doc_rows: (tag, question_id, title, question_body, response_body) -> {doc_id: text}."""
+    first = {}
+    for tag, qid, title, qb, rb in doc_rows:
+        if qid not in first or tag < first[qid][0]:
+            first[qid] = (tag, title, qb, rb)
+    return {qid: corpus_text(*v[1:]) for qid, v in first.items()}
+
+
+def bm25_rank(corpus, query, k=5):
+    toks = {d: tokens(t) for d, t in corpus.items()}
+    toks = {d: t for d, t in toks.items() if t}
+    n = len(toks)
+    avg = sum(len(t) for t in toks.values()) / n
+    df = {}
+    for t in toks.values():
+        for w in set(t):
+            df[w] = df.get(w, 0) + 1
+    q = set(tokens(query))
+    scores = {}
+    for d, t in toks.items():
+        s, found = 0.0, False
+        for w in q:
+            tf = t.count(w)
+            if tf:
+                found = True
+                idf = math.log(1 + (n - df[w] + 0.5) / (df[w] + 0.5))
+                s += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(t) / avg))
+        if found:
+            scores[d] = round(s, 6)
+    ranked = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:k]
+    return [(i + 1, d, s) for i, (d, s) in enumerate(ranked)]
