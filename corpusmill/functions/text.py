@@ -3,18 +3,17 @@
 Everything but entity decoding is a built-in JVM expression that stays inside
 whole-stage code generation. Entity decoding needs the full HTML5 entity table,
 which Spark lacks, so it runs as an Arrow-batched pandas UDF over the standard
-library's ``html.unescape``; only values that contain ``&`` are sent to it.
+library's ``html.unescape``; values without ``&`` pass through untouched.
 """
 
 from __future__ import annotations
 
-import html
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from corpusmill.functions import entities
+
 # Elements removed with their content: comments, scripts and styles.
 DROP_ELEMENTS = r"(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>"
 # Tags that end a line: <br> and the closing tags of block elements.
@@ -32,17 +31,15 @@ QUESTION_URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?/questions/([0-9]+)
 TOKEN = r"[\p{L}\p{N}_]+"
 
 
-def _unescape_series(values: pd.Series) -> pd.Series:
-    return pd.Series([None if v is None else html.unescape(v) for v in values], dtype=object)
-
-
-_unescape = F.pandas_udf(_unescape_series, StringType())
+# Marked nondeterministic only to stop the optimizer from copying the call (and
+# the regular expressions feeding it) into pushed-down filters; it is pure.
+_unescape = F.pandas_udf(entities.unescape_series, StringType()).asNondeterministic()
 
 
 def decode_entities(col: Column | str) -> Column:
     """Decode HTML entities (named and numeric) exactly once; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(_unescape(F.when(F.instr(c, "&") > 0, c)), c)
+    return _unescape(c)
 
 
 def strip_tags(col: Column | str) -> Column:
