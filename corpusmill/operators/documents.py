@@ -6,14 +6,11 @@ The chosen answer of a question is the one whose id equals the question's
 
 The choice never joins every answer to its question. One question may hold a
 large share of all answers, and a join or window keyed on ``question_id`` would
-funnel them into one task. Instead:
-
-* the best scored answer per question is a partial aggregation
-  (``max(struct(score, -answer_id, ...))``), which collapses a hot question on
-  the map side before the shuffle;
-* the accepted answer is a lookup keyed on ``answer_id``, which is not skewed;
-* the question row meets both on ``question_id``, where every side has at most
-  one row per key.
+funnel them into one task. Instead the accepted answer is found by a lookup
+keyed on ``answer_id``, which is not skewed, and everything per question is a
+partial aggregation that collapses a hot question on the map side before the
+shuffle. The question row meets the result on ``question_id``, where both
+sides hold at most one row per key.
 """
 
 from __future__ import annotations
@@ -26,53 +23,32 @@ from pyspark.sql import functions as F
 from corpusmill.schemas import DOCUMENT_COLUMNS
 
 
-def best_scored(latest_a: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per question: the highest scored answer (nulls last), ties to the lowest id."""
-    best = F.max(
-        F.struct(
-            F.col("score"),
-            (-F.col("answer_id")).alias("neg_id"),
-            F.col("answer_id"),
-            F.col("body"),
-        )
-    ).alias("_best")
-    return latest_a.groupBy(*scope, "question_id").agg(best).select(
-        *scope,
-        "question_id",
-        F.col("_best.answer_id").alias("best_answer_id"),
-        F.col("_best.score").alias("best_score"),
-        F.col("_best.body").alias("best_body"),
-    )
+def answer_choices(latest_q: DataFrame, latest_a: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per question: its best scored answer and the answers claimed as its accepted one.
 
-
-def accepted_lookup(
-    latest_q: DataFrame, latest_a: DataFrame, unique_questions: bool = True, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Accepted answers that landed and belong to their question.
-
-    Keyed on ``answer_id`` = ``accepted_answer_id`` only, so the answers side,
-    already hash partitioned by ``answer_id`` after its revision pick, is not
-    shuffled again. The question id check is a filter after the join.
+    Latest answers meet the question ids that claim them as accepted on
+    ``answer_id`` (the answers side keeps the partitioning of its revision
+    pick; only the small claims side moves). One aggregation per question then
+    yields the best scored answer (``max`` over score, then lowest id) and the
+    claimed answers that really belong to the question. Both parts aggregate
+    partially before the shuffle, so a question with a huge number of answers
+    is collapsed on the map side.
     """
-    pairs = latest_q.where(F.col("accepted_answer_id").isNotNull()).select(
-        *scope, F.col("question_id").alias("_qid"), "accepted_answer_id"
-    )
-    if not unique_questions:
-        pairs = pairs.repartition("accepted_answer_id").dropDuplicates([*scope, "accepted_answer_id", "_qid"])
-    answers = latest_a.select(
-        *[F.col(c).alias(f"_a_{c}") for c in scope],
-        F.col("answer_id").alias("acc_answer_id"),
-        F.col("question_id").alias("acc_question_id"),
-        F.col("body").alias("acc_body"),
-        F.col("score").alias("acc_score"),
+    scope = list(scope)
+    claims = (
+        latest_q.where(F.col("accepted_answer_id").isNotNull())
+        .groupBy(*scope, "accepted_answer_id")
+        .agg(F.collect_set("question_id").alias("_claimed_by"))
+        .select(*[F.col(c).alias(f"_c_{c}") for c in scope], "accepted_answer_id", "_claimed_by")
     )
-    cond = pairs["accepted_answer_id"] == answers["acc_answer_id"]
+    cond = latest_a["answer_id"] == claims["accepted_answer_id"]
     for c in scope:
-        cond = cond & (pairs[c] == answers[f"_a_{c}"])
-    return (
-        pairs.join(answers, cond)
-        .where(F.col("_qid") == F.col("acc_question_id"))
-        .select(*scope, F.col("_qid").alias("question_id"), "accepted_answer_id", "acc_answer_id", "acc_body", "acc_score")
+        cond = cond & (latest_a[c] == claims[f"_c_{c}"])
+    flagged = latest_a.join(claims, cond, "left")
+    claimed = F.coalesce(F.array_contains("_claimed_by", F.col("question_id")), F.lit(False))
+    return flagged.groupBy(*scope, "question_id").agg(
+        F.max(F.struct("score", (-F.col("answer_id")).alias("neg_id"), "answer_id", "body")).alias("_best"),
+        F.collect_list(F.when(claimed, F.struct("answer_id", "body", "score"))).alias("_accepted"),
     )
 
 
@@ -80,37 +56,35 @@ def chosen_answers(
     latest_q: DataFrame,
     latest_a: DataFrame,
     keep_unanswered: bool = False,
-    unique_questions: bool = True,
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Question rows with their chosen answer.
 
     Adds ``answer_id``, ``response_body``, ``answer_score`` and
-    ``by_acceptance`` to the columns of ``latest_q``. ``unique_questions``
-    says whether ``latest_q`` has one row per ``question_id``; with one row per
-    (tag, question) it is False. ``scope`` names columns both sides share and
-    must match on too, such as (user_name, tag) for self-ingested pages.
+    ``by_acceptance`` to the columns of ``latest_q``, which may hold one row
+    per question or one per (tag, question). ``scope`` names columns both
+    sides share and must match on too, such as (user_name, tag) for
+    self-ingested pages.
     """
     scope = list(scope)
-    best = best_scored(latest_a, scope)
-    acc = accepted_lookup(latest_q, latest_a, unique_questions, scope)
-    how = "left" if keep_unanswered else "inner"
-    joined = latest_q.join(best, [*scope, "question_id"], how).join(
-        acc, [*scope, "question_id", "accepted_answer_id"], "left"
+    choices = answer_choices(latest_q, latest_a, scope)
+    joined = latest_q.join(choices, [*scope, "question_id"], "left" if keep_unanswered else "inner")
+    accepted = F.try_element_at(
+        F.filter("_accepted", lambda a: a["answer_id"] == F.col("accepted_answer_id")), F.lit(1)
     )
-    found = F.col("acc_answer_id").isNotNull()
+    found = accepted.isNotNull()
     return joined.select(
         *[F.col(c) for c in latest_q.columns],
-        F.when(found, F.col("acc_answer_id")).otherwise(F.col("best_answer_id")).alias("answer_id"),
-        F.when(found, F.col("acc_body")).otherwise(F.col("best_body")).alias("response_body"),
-        F.when(found, F.col("acc_score")).otherwise(F.col("best_score")).alias("answer_score"),
-        F.when(F.col("best_answer_id").isNull(), F.lit(None).cast("boolean")).otherwise(found).alias("by_acceptance"),
+        F.when(found, accepted["answer_id"]).otherwise(F.col("_best.answer_id")).alias("answer_id"),
+        F.when(found, accepted["body"]).otherwise(F.col("_best.body")).alias("response_body"),
+        F.when(found, accepted["score"]).otherwise(F.col("_best.score")).alias("answer_score"),
+        F.when(F.col("_best").isNull(), F.lit(None).cast("boolean")).otherwise(found).alias("by_acceptance"),
     )
 
 
 def documents(latest_q: DataFrame, latest_a: DataFrame, keep_unanswered: bool = False, by_tag: bool = False) -> DataFrame:
     """One document per question (per tag and question with ``by_tag``)."""
-    chosen = chosen_answers(latest_q, latest_a, keep_unanswered, unique_questions=not by_tag)
+    chosen = chosen_answers(latest_q, latest_a, keep_unanswered)
     lead = ["tag"] if by_tag else []
     return chosen.select(
         *lead,
