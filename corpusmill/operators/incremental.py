@@ -67,6 +67,12 @@ DOCUMENTS = T.StructType(
 )
 
 
+# Tasks writing one tag's documents when a tag is rewritten.
+WRITERS_PER_TAG = 4
+# Hash buckets of the state tables; size them so one bucket is a few hundred MB.
+DEFAULT_BUCKETS = 16
+
+
 class KeyedState:
     """A Parquet table holding the newest row per key, merged batch by batch.
 
@@ -83,7 +89,7 @@ class KeyedState:
         keys: list[str],
         order: tuple,
         bucket_key: str,
-        buckets: int = 64,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -114,7 +120,8 @@ class KeyedState:
                 else self.spark.createDataFrame([], full)
             )
             merged = revisions.newest(old.unionByName(new), self.keys, self.order, payload=[*self.columns, "bucket"])
-            merged.select(*self.columns, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(staging)
+            merged = merged.select(*self.columns, "bucket").repartition("bucket")
+            merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
             sinks.overwrite_partitions(self.spark.read.schema(full).parquet(staging), self.path, ["bucket"])
             sinks.remove_own_folder(self.spark, staging)
         sinks.remove_own_folder(self.spark, staging + "-new")
@@ -123,7 +130,7 @@ class KeyedState:
 class DocumentStore:
     """Documents per (tag, question) kept current by merging landed rows."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -152,8 +159,18 @@ class DocumentStore:
     # ------------------------------------------------------------ rewriting
 
     def _replace(self, name: str, rows: DataFrame, part: str) -> None:
-        """Overwrite the partitions present in ``rows`` through a staging folder."""
+        """Overwrite the partitions present in ``rows`` through a staging folder.
+
+        Rows are clustered by partition first, so each bucket is written by one
+        task (buckets are hash-balanced) and each tag by at most
+        ``WRITERS_PER_TAG`` tasks, instead of every task writing a small file
+        into every partition.
+        """
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        if part == "bucket":
+            rows = rows.repartition(part)
+        else:
+            rows = rows.repartition(part, F.pmod(F.xxhash64("question_id"), F.lit(WRITERS_PER_TAG)))
         rows.write.mode("errorifexists").partitionBy(part).parquet(staging)
         staged = self.spark.read.schema(rows.schema).parquet(staging)
         sinks.overwrite_partitions(staged, self._path(name), [part])

@@ -9,7 +9,7 @@ from corpusmill.functions import text
 from corpusmill.operators import documents as docs_ops
 from corpusmill.operators import retrieval
 from corpusmill.plans import clean
-from corpusmill.sources.tables import landed_by, read_table
+from corpusmill.sources.tables import cut_lineage, landed_by, read_table
 
 TOP_K = 5
 CHUNK_TOKENS = 200
@@ -39,7 +39,8 @@ def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The BM25 top ``k`` documents for every probe."""
-    ranked = retrieval.rank(build_index(spark, data_dir), _probes(spark, data_dir), k)
+    index = cut_lineage(spark, build_index(spark, data_dir))
+    ranked = retrieval.rank(index, _probes(spark, data_dir), k)
     return ranked.select(F.col("query_id").alias("probe_id"), "rank", "doc_id", "score")
 
 
@@ -50,7 +51,7 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Da
     )
     results = []
     for name, cutoff in [("before", clean.DEFAULT_CUTOFF), ("after", None)]:
-        index = retrieval.build_index(merged_corpus(spark, data_dir, cutoff))
+        index = cut_lineage(spark, retrieval.build_index(merged_corpus(spark, data_dir, cutoff)))
         ranked = retrieval.rank(index, probes, k)
         hits = ranked.join(
             probes.select("query_id", F.col("target_question_id").alias("doc_id")), ["query_id", "doc_id"]

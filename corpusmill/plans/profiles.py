@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.operators import quantiles, revisions
 from corpusmill.plans import sql
-from corpusmill.sources.tables import read_table
+from corpusmill.sources.tables import cut_lineage, read_table
 
 DAY_SECONDS = 86_400
 
@@ -93,7 +93,7 @@ def _first_answer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_latency_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per main tag: exact median and 90th percentile of first-answer latency."""
-    latency = _first_answer_latency(spark, data_dir)
+    latency = cut_lineage(spark, _first_answer_latency(spark, data_dir))
     out = quantiles.exact_percentiles(latency, "tag", "latency", [0.5, 0.9], ["median_seconds", "p90_seconds"])
     return out.select("tag", F.col("n").alias("questions"), "median_seconds", "p90_seconds")
 
