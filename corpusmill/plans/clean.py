@@ -23,7 +23,7 @@ from corpusmill.functions import text
 from corpusmill.operators import documents as docs_ops
 from corpusmill.operators import revisions
 from corpusmill.plans import sql
-from corpusmill.sources import sinks
+from corpusmill.sources import envelopes, sinks
 from corpusmill.sources.tables import landed_by, read_table
 
 DEFAULT_TAG = "python-polars"
@@ -149,6 +149,31 @@ def run_clean(
     return writer(spark, docs, root, user, tag)
 
 
+def run_clean_files(
+    spark: SparkSession,
+    root: str,
+    user: str,
+    tag: str = DEFAULT_TAG,
+    input_user: str | None = None,
+    layout: str = "document",
+    plain_text: bool = False,
+    one_file_per_document: bool = False,
+) -> str:
+    """Clean one tag from saved API responses (``input/{tag}/*.json``) into ``cleaned/{user}/{tag}``.
+
+    ``input_user`` reads a user's own saved responses instead of the shared
+    ones. Truncated files and responses without items fail the job before
+    anything is written.
+    """
+    questions = envelopes.read_questions(spark, root, tag, input_user, layout)
+    answers = envelopes.read_answers(spark, root, tag, input_user, layout)
+    docs = tag_documents(questions, answers, tag)
+    if plain_text:
+        docs = plain_text_documents(docs)
+    writer = sinks.write_document_files if one_file_per_document else sinks.write_documents
+    return writer(spark, docs, root, user, tag)
+
+
 def run_clean_all_tags(spark: SparkSession, data_dir: str, path: str, tags: Sequence[str] | None = None) -> None:
     """Write every tag's documents partitioned by tag, replacing only the tags written."""
     questions, answers = _tables(spark, data_dir)
