@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions import text
 from corpusmill.operators import documents as docs_ops
-from corpusmill.operators import retrieval
+from corpusmill.operators import retrieval, vectors
 from corpusmill.plans import clean
 from corpusmill.sources.tables import cut_lineage, landed_by, read_table
 
@@ -99,3 +99,23 @@ def approx_top_terms(spark: SparkSession, data_dir: str, n: int = TOP_TERMS) ->
     """
     dfs = retrieval.document_frequencies(merged_corpus(spark, data_dir))
     return dfs.orderBy(F.desc("df"), F.asc("term")).limit(n).select("term", F.col("df").alias("df_estimate"))
+
+
+def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unit-length hashed bag-of-words vector per corpus chunk."""
+    chunks = chunk_documents(spark, data_dir)
+    return chunks.select(
+        "doc_id", "chunk_index", vectors.hashed_vector(F.split("text", " ")).alias("vector")
+    )
+
+
+def dense_search_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` chunks most similar to each probe, among locality-sensitive hash candidates."""
+    chunk_vectors = cut_lineage(spark, embed_documents(spark, data_dir))
+    probes = (
+        read_table(spark, data_dir, "probes")
+        .select("probe_id", text.tokens("query").alias("tokens"))
+        .where(F.size("tokens") > 0)
+        .select("probe_id", vectors.hashed_vector(F.col("tokens")).alias("vector"))
+    )
+    return vectors.nearest(probes, chunk_vectors, k)

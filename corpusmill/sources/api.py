@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -28,9 +29,14 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Transports and the fetch loop travel to the executors by value, so the
+# workers need no installed copy of this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAGE_SCHEMA = T.StructType(
     [
         T.StructField("user_name", T.StringType()),
