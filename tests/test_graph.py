@@ -37,6 +37,12 @@ def test_question_links(spark, data_root, scale):
     assert got == dict(want) and got
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_question_links_sql_agrees(data_root, scale):
+    data_dir = str(data_root / scale)
+    assert {(r[0], r[1]): r[2] for r in duck(data_dir, links.QUESTION_LINKS_SQL)} == dict(brute_links(data_dir))
+
+
 def components(pairs):
     parent = {}
 
