@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm import exact_dedup, knn, mixing, packing, personal_data, token_counts, toxicity, url_rules
+from corpusmill.llm import exact_dedup, knn, mixing, near_duplicates, packing, personal_data, repeated_passages, token_counts, toxicity, url_rules
 from corpusmill.llm.shipping import ship_library
 
 #: Host and path that a rule fits, and what it says.
@@ -70,3 +70,13 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document, learned from two thirds of the labels."""
     docs = _table(spark, data_dir, "documents")
     return toxicity.score_documents(docs, toxicity.learn(docs, _table(spark, data_dir, "labels")))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of each document: five-word shingles, similarity of 0.8 or more."""
+    return near_duplicates.find_near_duplicates(spark, _table(spark, data_dir, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occur earlier."""
+    return repeated_passages.remove_repeated_passages(spark, _table(spark, data_dir, "documents"))

@@ -150,6 +150,19 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     return fit_network([r.text for r in rows], np.array([r.toxic for r in rows], np.int64))
 
 
+def _scores(model: Model, column: pa.Array) -> np.ndarray:
+    """Scores of a column of texts, a bounded number of characters at a time."""
+    texts, scores, size = [], [], 0
+    for value in column:
+        text = value.as_py() or ""
+        if texts and size + len(text) > CHARS_AT_ONCE:
+            scores.append(_score(model, texts))
+            texts, size = [], 0
+        texts.append(text)
+        size += len(text)
+    return np.concatenate([*scores, _score(model, texts)])
+
+
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for each row of ``docs``: the highest score of any window of the whole text.
 
@@ -159,16 +172,17 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, scores, size = [], [], 0
-            for value in batch.column("text"):
-                text = value.as_py() or ""
-                if texts and size + len(text) > CHARS_AT_ONCE:
-                    scores.append(_score(model, texts))
-                    texts, size = [], 0
-                texts.append(text)
-                size += len(text)
-            scores.append(_score(model, texts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(model, batch.column("text")))], ["doc_id", "score"])
 
     scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= REJECT).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` without the rows that score as toxic, judged and dropped where they are read."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(model, batch.column("text")) < REJECT))
+
+    return docs.mapInArrow(keep, docs.schema)
