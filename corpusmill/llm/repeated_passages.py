@@ -33,7 +33,7 @@ from corpusmill.sources.tables import cut_lineage
 LENGTH = 100
 KMER = 24
 #: Bytes hashed at once, and bytes of text for each group of anchors.
-SLICE, GROUP_BYTES = 1 << 20, 32 << 20
+SLICE, GROUP_BYTES = 1 << 20, 8 << 20
 
 BASE = 0x9E3779B97F4A7C15
 U = np.uint64
