@@ -82,7 +82,7 @@ def anchor_hrefs(col: Column | str) -> Column:
 def linked_question_id(href: Column) -> Column:
     """The question id a URL points to, or null when it is not a question URL."""
     digits = F.regexp_extract(href, QUESTION_URL, 1)
-    return F.when(digits != "", digits.cast("bigint"))
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def normalize_whitespace(col: Column) -> Column:

@@ -80,6 +80,8 @@ def pagerank(
     out_deg = e.groupBy("src").agg(F.count("*").alias("out"))
     links = cut_lineage(spark, e.join(out_deg, "src"))
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = cut_lineage(
         spark,
         nodes.join(out_deg.withColumnRenamed("src", "node"), "node", "left").select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.operators.revisions import with_ids
+from corpusmill.sources.tables import cut_lineage
 
 
 def project_questions(questions: DataFrame) -> DataFrame:
@@ -55,6 +56,23 @@ def filter_by_tags(questions: DataFrame, tags: Sequence[str], match: str = "any"
     raise ValueError(f"match must be 'any' or 'all', not {match!r}")
 
 
+#: Answer ids that may be sent to every executor: 16 MB at most.
+BROADCAST_IDS = 1_000_000
+
+
+def answers_ever_to(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """All rows of the answers that belonged to one of the questions in any revision.
+
+    The ids are found from the two id columns alone. With them the full rows are
+    filtered where they are read, so that no other question's answers are
+    shuffled; more ids than may be broadcast are joined instead.
+    """
+    wanted = questions.select("question_id").distinct()
+    ids = answers.select("answer_id", "question_id").join(wanted, "question_id", "left_semi").select("answer_id").distinct()
+    ids = cut_lineage(answers.sparkSession, ids)
+    return answers.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "answer_id", "left_semi")
+
+
 def join_answers(latest_q: DataFrame, latest_a: DataFrame, keep_unanswered: bool = False) -> DataFrame:
     """One-to-many equi-join of questions to their answers (inner, or left outer)."""
     return latest_q.join(latest_a, "question_id", "left" if keep_unanswered else "inner")

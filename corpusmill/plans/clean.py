@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions import text
 from corpusmill.operators import documents as docs_ops
+from corpusmill.operators import posts as post_ops
 from corpusmill.operators import revisions
 from corpusmill.plans import sql
 from corpusmill.sources import envelopes, sinks
@@ -39,8 +40,9 @@ ANSWER_FIELDS = ["answer_id", "question_id", "body", "score", "last_activity_dat
 
 def tag_documents(questions: DataFrame, answers: DataFrame, tag: str, keep_unanswered: bool = False) -> DataFrame:
     """Documents of one folder tag. The tag filter reaches the Parquet scan."""
-    latest_q = revisions.latest_questions(questions.where(F.col("tag") == tag), payload=["title", "body"])
-    latest_a = revisions.latest_answers(answers)
+    questions = questions.where(F.col("tag") == tag)
+    latest_q = revisions.latest_questions(questions, payload=["title", "body"])
+    latest_a = revisions.latest_answers(post_ops.answers_ever_to(answers, questions))
     return docs_ops.documents(latest_q, latest_a, keep_unanswered=keep_unanswered)
 
 
@@ -104,8 +106,9 @@ def clean_tag_keep_unanswered(spark: SparkSession, data_dir: str, tag: str = DEF
 def clean_tag_all_answers(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """One document per answered question with every answer body in ranked order."""
     questions, answers = _tables(spark, data_dir)
-    latest_q = revisions.latest_questions(questions.where(F.col("tag") == tag), payload=["title", "body"])
-    latest_a = revisions.latest_answers(answers)
+    questions = questions.where(F.col("tag") == tag)
+    latest_q = revisions.latest_questions(questions, payload=["title", "body"])
+    latest_a = revisions.latest_answers(post_ops.answers_ever_to(answers, questions))
     return docs_ops.ranked_answer_bodies(latest_q, latest_a)
 
 

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.operators import pages as page_ops
 from corpusmill.plans import tags as tag_plans
 from corpusmill.sources import api, raw_zone, sinks
+from corpusmill.sources.tables import table_path
 
 
-def question_requests(windows: DataFrame, user_col: str = "user_name") -> DataFrame:
-    """Question requests ``(user_name, tag, kind, request_key)`` from planned windows."""
-    key = F.concat(
+def question_key() -> Column:
+    """The request key of a planned window's row."""
+    return F.concat(
         F.lit("tagged="), F.col("tag"), F.lit("&fromdate="), F.col("window_start").cast("string"),
         F.lit("&todate="), F.col("window_end").cast("string"),
     )
-    return windows.select(
-        F.col(user_col).alias("user_name"), "tag", F.lit("questions").alias("kind"), key.alias("request_key")
-    ).distinct()
+
+
+def question_requests(windows: DataFrame) -> DataFrame:
+    """Question requests ``(user_name, tag, kind, request_key)`` from planned windows."""
+    return windows.select("user_name", "tag", F.lit("questions").alias("kind"), question_key().alias("request_key")).distinct()
 
 
 def planned_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +38,32 @@ def fetch_question_pages(spark: SparkSession, data_dir: str, transport, concurre
     return api.fetch_pages(question_requests(planned_windows(spark, data_dir)), transport, concurrency)
 
 
+def unfinished_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Requests none of whose stored pages is a good last one, to be fetched again."""
+    last = page_ops.classify(pages).where(F.col("good") & (F.coalesce(F.get_json_object("payload", "$.has_more"), F.lit("false")) != "true"))
+    return requests.join(last.select("kind", "request_key").distinct(), ["kind", "request_key"], "left_anti").select(requests.columns)
+
+
+def replay_question_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch of every planned question window, against the recorded tries of ``api_responses``.
+
+    Runs the same loop as against the live API, without its waits. Each distinct
+    request is one group, which holds the recorded tries of that request alone.
+    """
+    windows = tag_plans.plan_fetch_windows(spark, data_dir).select("tag", "window_start", "window_end").distinct()
+    recorded = spark.read.parquet(table_path(data_dir, "api_responses")).where("kind = 'questions'")
+    tries = recorded.select("response_id", "request_key", "page", "payload").join(windows.withColumn("request_key", question_key()), "request_key")
+    asked = ["tag", "window_start", "window_end"]
+
+    def replay(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        by_page = rows.sort_values("response_id").groupby("page")["payload"].apply(list).to_dict()
+        transport = api.RecordedTransport(by_page)
+        fetched = api.fetch_request(transport, "", key[0], "questions", rows["request_key"].iloc[0], max_tries=None, sleep=lambda seconds: None)
+        return pd.DataFrame([(*key, r[4], r[6]) for r in fetched if api.is_good_page(r[6])], columns=[*asked, "page", "payload"])
+
+    return tries.groupBy(*asked).applyInPandas(replay, "tag string, window_start long, window_end long, page int, payload string")
+
+
 def answer_requests(question_pages: DataFrame) -> DataFrame:
     """Answer requests for the question ids in stored question pages, 100 ids at most each."""
     items = page_ops.parse_items(question_pages.withColumn("page_id", F.lit(None).cast("bigint")))
@@ -59,10 +89,7 @@ def ingest_tags(spark: SparkSession, data_dir: str, root: str, transport, concur
     raw_zone.store_pages(questions, root)
     answers = sinks.materialize(spark, _with_ids(fetch_answer_pages(questions, transport, concurrency)), f"{staging}/answers")
     raw_zone.store_pages(answers, root)
-    landed = questions.unionByName(answers).select("page_id")
-    result = raw_zone.read_pages(spark, root).join(landed, "page_id", "left_semi")
-    result = sinks.materialize(spark, result, f"{staging}/landed")
-    return result
+    return questions.unionByName(answers)
 
 
 def _with_ids(pages: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def question_answer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def answers_for_tag_questions(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """Newest answers to the questions landed under one folder tag, whatever their own tag."""
     questions = read_table(spark, data_dir, "questions").where(F.col("tag") == tag)
-    latest_a = revisions.latest_answers(read_table(spark, data_dir, "answers"))
+    latest_a = revisions.latest_answers(post_ops.answers_ever_to(read_table(spark, data_dir, "answers"), questions))
     return post_ops.answers_for_questions(latest_a, questions).select("answer_id", "question_id", "body", "score")
 
 

@@ -5,26 +5,25 @@ one per batch of at most 100 question ids for answers. ``fetch_pages`` runs
 them with ``mapInPandas``; the number of partitions caps how many requests run
 at once, which is how the API quota is respected across a cluster. Each task
 follows ``has_more`` page by page, sleeps for any ``backoff`` the API asks
-for, retries failed calls a bounded number of times, and returns every
-response untouched, errors included, so that nothing is parsed before it is
-stored. Store the pages (``raw_zone.store_pages``) before reading ids out of
+for, tries failed calls again, and returns the responses untouched, so that nothing
+is parsed before it is stored. Store the pages (``raw_zone.store_pages``) before reading ids out of
 them, so re-evaluating a plan never calls the API twice.
 
 A transport performs one call. :class:`HttpTransport` talks to the real API;
-:class:`ReplayTransport` answers from recorded responses in a folder, for runs
-without network.
+:class:`RecordedTransport` answers from recorded responses, for runs without
+network.
 """
 
 from __future__ import annotations
 
-import hashlib
+import gzip
 import json
-import os
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -55,6 +54,20 @@ def question_request_key(tag: str, from_date: int, to_date: int) -> str:
     return f"tagged={tag}&fromdate={from_date}&todate={to_date}"
 
 
+def question_parameters(request_key: str) -> dict[str, str]:
+    """The parts of a question request's key, as written: a ``+`` in a tag such as ``c++`` is no space."""
+    return dict(part.split("=", 1) for part in request_key.split("&"))
+
+
+def decoded_body(data: bytes, encoding: str | None) -> str:
+    """Text of a response, which the API sends compressed."""
+    if encoding == "gzip":
+        data = gzip.decompress(data)
+    elif encoding == "deflate":
+        data = zlib.decompress(data, wbits=zlib.MAX_WBITS if data[:1] == b"x" else -zlib.MAX_WBITS)
+    return data.decode("utf-8", errors="replace")
+
+
 class HttpTransport:
     """Calls the public API over HTTPS. Only plain module state, so it pickles to executors."""
 
@@ -70,7 +83,7 @@ class HttpTransport:
         if self.key:
             params["key"] = self.key
         if kind == "questions":
-            params.update(dict(urllib.parse.parse_qsl(request_key)))
+            params.update(question_parameters(request_key))
             params.update({"order": "asc", "sort": "creation"})
             path = "/questions"
         else:
@@ -78,33 +91,20 @@ class HttpTransport:
         url = f"{self.base_url}{path}?{urllib.parse.urlencode(params)}"
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as response:
-                return response.status, response.read().decode("utf-8")
+                return response.status, decoded_body(response.read(), response.headers.get("Content-Encoding"))
         except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-
+            return err.code, decoded_body(err.read(), err.headers.get("Content-Encoding"))
 
-def replay_file(root: str, tag: str, kind: str, request_key: str, page: int) -> str:
-    """Where a recorded response lives: a digest of the request, then the page number."""
-    digest = hashlib.sha256(f"{tag}\n{kind}\n{request_key}".encode()).hexdigest()
-    return os.path.join(root, digest, f"{page}.json")
 
+class RecordedTransport:
+    """Answers from recorded tries, ``{page: [payload, ...]}`` in the order they were made."""
 
-class ReplayTransport:
-    """Answers from recorded responses under ``root`` (see :func:`replay_file`).
+    def __init__(self, tries: dict[int, list[str]]):
+        self.tries = {page: list(payloads) for page, payloads in tries.items()}
 
-    A request with no recording gets an empty last page, as the API returns for
-    a window without questions.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def get(self, kind: str, tag: str, request_key: str, page: int) -> tuple[int, str]:
-        path = replay_file(self.root, tag, kind, request_key, page)
-        if not os.path.exists(path):
-            return 200, json.dumps({"items": [], "has_more": False})
-        with open(path, encoding="utf-8") as handle:
-            return 200, handle.read()
+    def get(self, kind: str, tag: str, request_key: str, page: int) -> tuple[int, str] | None:
+        left = self.tries.get(page)
+        return (200, left.pop(0)) if left else None
 
 
 def _envelope(payload: str) -> dict | None:
@@ -115,40 +115,58 @@ def _envelope(payload: str) -> dict | None:
     return doc if isinstance(doc, dict) else None
 
 
-def fetch_request(transport, user: str, tag: str, kind: str, request_key: str, max_pages: int = 1000,
-                  max_retries: int = 3, max_backoff: float = 300.0, sleep=time.sleep) -> Iterator[tuple]:
-    """All pages of one request, following ``has_more``; yields rows of ``PAGE_SCHEMA``."""
-    page = 1
-    while page <= max_pages:
-        for attempt in range(max_retries + 1):
-            status, payload = transport.get(kind, tag, request_key, page)
-            if status < 500 and status != 429:
+def _good(doc: dict | None) -> bool:
+    return doc is not None and "error_id" not in doc and isinstance(doc.get("items"), list)
+
+
+def is_good_page(payload: str) -> bool:
+    """Whether a response is an envelope with items and no error."""
+    return _good(_envelope(payload))
+
+
+def fetch_request(transport, user: str, tag: str, kind: str, request_key: str, max_tries: int | None = 6,
+                  sleep=time.sleep) -> Iterator[tuple]:
+    """All pages of one request, following ``has_more`` to its end; yields rows of ``PAGE_SCHEMA``.
+
+    Any response without items (throttling, a server error, a truncated text)
+    is tried again, after the time that the API asks for or a doubling wait. A
+    page that still fails is yielded as received and ends the request, which
+    ``plans.ingest.unfinished_requests`` then lists. Without ``max_tries`` a
+    page is tried until the transport returns nothing.
+    """
+    page, more = 1, True
+    while more:
+        doc, payload, tries = None, None, 0
+        while not _good(doc) and (max_tries is None or tries < max_tries):
+            if tries:
+                sleep(float((doc or {}).get("backoff") or 2.0**tries))
+            response = transport.get(kind, tag, request_key, page)
+            if response is None:
                 break
-            sleep(min(2.0**attempt, max_backoff))
-        yield (user, tag, kind, request_key, page, datetime.now(timezone.utc).replace(tzinfo=None), payload)
-        doc = _envelope(payload)
-        if doc is None or "error_id" in doc or not isinstance(doc.get("items"), list):
-            return
-        if doc.get("backoff"):
-            sleep(min(float(doc["backoff"]), max_backoff))
-        if not doc.get("has_more"):
+            tries, payload = tries + 1, response[1]
+            doc = _envelope(payload)
+        if payload is None:
             return
+        yield (user, tag, kind, request_key, page, datetime.now(timezone.utc).replace(tzinfo=None), payload)
+        more = _good(doc) and bool(doc.get("has_more"))
+        if more and doc.get("backoff"):
+            sleep(float(doc["backoff"]))
         page += 1
 
 
-def fetch_pages(requests: DataFrame, transport, concurrency: int = 8, max_pages: int = 1000) -> DataFrame:
+def fetch_pages(requests: DataFrame, transport, concurrency: int = 8) -> DataFrame:
     """Raw pages for every row of ``requests(user_name, tag, kind, request_key)``.
 
     ``concurrency`` partitions run at once at most; turn speculation off for
-    these jobs, as a speculative copy would spend quota twice.
+    these jobs, as a speculative copy would spend quota twice. Pages leave the
+    task one by one.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for r in batch.itertuples(index=False):
-                rows.extend(fetch_request(transport, r.user_name, r.tag, r.kind, r.request_key, max_pages))
-            yield pd.DataFrame(rows, columns=[f.name for f in PAGE_SCHEMA.fields])
+                for row in fetch_request(transport, r.user_name, r.tag, r.kind, r.request_key):
+                    yield pd.DataFrame([row], columns=[f.name for f in PAGE_SCHEMA.fields])
 
     spread = requests.select("user_name", "tag", "kind", "request_key").repartition(concurrency, "request_key")
     return spread.mapInPandas(run, PAGE_SCHEMA)

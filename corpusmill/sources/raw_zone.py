@@ -33,8 +33,8 @@ STORED = T.StructType(
     ]
 )
 
-_SAFE_USER = r"^[A-Za-z0-9_][A-Za-z0-9_.\-]*$"
-_SAFE_TAG = r"^[a-z0-9.#+\-]+$"
+_SAFE_USER = r"\A[A-Za-z0-9_][A-Za-z0-9_.\-]*\z"
+_SAFE_TAG = r"\A[a-z0-9.#+\-]*[a-z0-9][a-z0-9.#+\-]*\z"
 
 
 def unsafe_rows(pages: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to ``folder`` as Parquet and return the stored copy.
 

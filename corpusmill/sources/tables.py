@@ -21,7 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A file whose columns do not match the schema fails the read instead of
     yielding nulls or an empty result.
     """
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    path, schema = table_path(data_dir, name), schemas.TABLES[name]
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def landed_by(df: DataFrame, cutoff: str | None) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import gzip
 import json
-import os
+import sys
+import zlib
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from corpusmill.operators import pages as page_ops
 from corpusmill.plans import ingest
+from corpusmill.plans import tags as tag_plans
 from corpusmill.sources import api
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class ScriptedTransport:
     """Made-up API responses for the tests, keyed by (kind, request_key, page)."""
@@ -39,39 +44,68 @@ def test_fetch_request_follows_pages_backoff_and_retries():
     slept = []
     rows = list(api.fetch_request(transport, "ana", "dbt", "questions", "k", sleep=slept.append))
     assert [r[4] for r in rows] == [1, 2, 3]
-    assert 7.0 in slept and 1.0 in slept
+    assert slept == [7.0, 2.0]
     assert len(transport.calls) == 4
 
 
-def test_fetch_request_stops_on_error_envelope():
+def test_nothing_is_cut_short():
+    """Long chains, long backoffs and throttling, all made up."""
+    throttled = json.dumps({"error_id": 502, "error_name": "throttle_violation", "backoff": 900})
+    pages = {("questions", "k", n): (200, json.dumps({"items": [], "has_more": n < 1_500})) for n in range(1, 1_501)}
+    pages["questions", "k", 700] = [(400, throttled), (200, "{trunc"), (200, json.dumps({"items": [], "has_more": True, "backoff": 1_000}))]
+    slept = []
+    rows = list(api.fetch_request(ScriptedTransport(pages), "ana", "dbt", "questions", "k", sleep=slept.append))
+    assert [r[4] for r in rows] == list(range(1, 1_501))
+    assert slept == [900.0, 4.0, 1000.0]
+
+
+def test_a_request_that_keeps_failing_is_listed_for_later(spark):
     err = json.dumps({"error_id": 502, "error_name": "throttle_violation", "error_message": "slow down"})
-    transport = ScriptedTransport({("answers", "1;2", 1): (400, err)})
-    rows = list(api.fetch_request(transport, "ana", "dbt", "answers", "1;2", sleep=lambda s: None))
+    rows = list(api.fetch_request(ScriptedTransport({("answers", "1;2", 1): (400, err)}), "ana", "dbt", "answers", "1;2", sleep=lambda s: None))
     assert len(rows) == 1 and rows[0][6] == err
+    rows += api.fetch_request(ScriptedTransport({}), "ana", "dbt", "answers", "3", sleep=lambda s: None)
+    requests = spark.createDataFrame([("ana", "dbt", "answers", k) for k in ("1;2", "3", "4")], "user_name string, tag string, kind string, request_key string")
+    left = ingest.unfinished_requests(requests, spark.createDataFrame(rows, api.PAGE_SCHEMA))
+    assert sorted(r.request_key for r in left.collect()) == ["1;2", "4"]
+
+
+def test_tags_and_compressed_bodies():
+    key = api.question_request_key("c++", 1, 2)
+    assert api.question_parameters(key) == {"tagged": "c++", "fromdate": "1", "todate": "2"}
+    packed = zlib.compressobj(wbits=-15)
+    for data, encoding in ((gzip.compress("\xe9".encode()), "gzip"), (zlib.compress("\xe9".encode()), "deflate"), (packed.compress("\xe9".encode()) + packed.flush(), "deflate"), ("\xe9".encode(), None)):
+        assert api.decoded_body(data, encoding) == "\xe9"
 
 
-def test_ingest_with_replayed_responses(spark, data_root, tmp_path):
+class OneQuestionEach:
+    """Made-up API: a question for each window, and no answers."""
+
+    def get(self, kind, tag, request_key, page):
+        item = {"question_id": zlib.crc32(request_key.encode()), "title": "t", "tags": [tag], "creation_date": 1}
+        return 200, json.dumps({"items": [item] if kind == "questions" else [], "has_more": False})
+
+
+def test_ingest(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.001")
-    windows = ingest.planned_windows(spark, data_dir).dropDuplicates(["tag", "window_start", "window_end"]).collect()
-    assert windows
-    record = tmp_path / "recorded"
-    # Made-up recorded responses: one question per window, two answers per question.
-    for i, w in enumerate(windows):
-        key = api.question_request_key(w["tag"], w["window_start"], w["window_end"])
-        qid = 10_000 + i
-        item = {"question_id": qid, "title": f"t{i}", "body": "<p>b</p>", "tags": [w["tag"]],
-                "last_activity_date": 1, "creation_date": w["window_start"]}
-        path = api.replay_file(str(record), w["tag"], "questions", key, 1)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "w", encoding="utf-8") as handle:
-            json.dump({"items": [item], "has_more": False, "quota_remaining": 100}, handle)
-    transport = api.ReplayTransport(str(record))
-    landed = ingest.ingest_tags(spark, data_dir, str(tmp_path / "root"), transport, concurrency=4)
-    kinds = {r["kind"]: r["n"] for r in landed.groupBy("kind").agg(F.count("*").alias("n")).collect()}
-    assert kinds["questions"] >= len(windows)
-    assert kinds["answers"] >= 1
-    items = page_ops.parse_items(landed).where(F.col("kind") == "questions")
-    assert items.select("question_id").distinct().count() == len(windows)
-    answer_keys = [r["request_key"] for r in landed.where(F.col("kind") == "answers").collect()]
-    ids = sorted(int(x) for k in answer_keys for x in k.split(";"))
-    assert set(ids) == {10_000 + i for i in range(len(windows))}
+    keys = {r.request_key for r in ingest.question_requests(ingest.planned_windows(spark, data_dir)).collect()}
+    landed = ingest.ingest_tags(spark, data_dir, str(tmp_path / "root"), OneQuestionEach(), concurrency=4)
+    assert {r.request_key for r in landed.where(F.col("kind") == "questions").collect()} == keys
+    answered = {int(i) for r in landed.where(F.col("kind") == "answers").collect() for i in r.request_key.split(";")}
+    assert answered == {zlib.crc32(k.encode()) for k in keys}
+
+
+def test_replay_fetches_whole_chains(spark, sf):
+    got = {(r.tag, r.window_start, r.window_end, r.page): r.payload for r in ingest.replay_question_pages(spark, sf).collect()}
+    tries = {}
+    for r in spark.read.parquet(f"{sf}/api_responses.parquet").where("kind = 'questions'").orderBy("response_id").collect():
+        tries.setdefault((r.request_key, r.page), []).append(r.payload)
+    want = {}
+    for w in tag_plans.plan_fetch_windows(spark, sf).select("tag", "window_start", "window_end").distinct().collect():
+        page, more = 1, True
+        while more:
+            good = [p for p in tries.get((api.question_request_key(*w), page), []) if api.is_good_page(p)]
+            if good:
+                want[(*w, page)] = good[0]
+            more = bool(good) and json.loads(good[0]).get("has_more") is True
+            page += 1
+    assert got == want and len(want) > 100
