@@ -322,7 +322,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     lists = lambda name: F.flatten(F.collect_list(name)).alias(name)
     edges = marks.where("edges is not null").groupBy(F.col("doc").alias("edge_doc")).agg(lists("edges"))
-    around = named.join(edges, F.col("doc") == F.col("edge_doc")).select("doc", "text", "edges")
+    # With the columns of the last join, so that both read one shuffle of the texts.
+    around = named.join(edges, F.col("doc") == F.col("edge_doc")).select("doc", "doc_id", "text", "edges")
     found = cut_edges(around, groups).groupBy("part").applyInArrow(match_edges, MARKS)
 
     repeated = marks.unionByName(found).where("repeated is not null").groupBy(F.col("doc").alias("marked")).agg(lists("repeated"))
