@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.sources.tables import cut_lineage
+
 #: Rates above this are drawn as sums of equal smaller ones, whose probabilities stay far from underflow.
 RATE_STEP = 8.0
+#: Sources whose probabilities may be sent to every executor, half a kilobyte each.
+BROADCAST_SOURCES = 20_000
 #: Inversion stops here; more repetitions at RATE_STEP have a chance below 1e-17.
 MOST = 48
 
@@ -42,7 +46,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, exponent: flo
     the same. Equal rows draw alike. A null source is a source of its own, and
     a null text has no characters.
     """
-    rates = repetition_rates(docs, weights, exponent)
+    rates = cut_lineage(docs.sparkSession, repetition_rates(docs, weights, exponent))
     steps = F.greatest(F.lit(1), F.ceil(F.col("rate") / RATE_STEP)).cast("int")
     step_rate = F.col("rate") / steps
     # Probabilities of 0, 1, 2, ... repetitions, added up.
@@ -56,6 +60,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, exponent: flo
     )
     table = rates.withColumn("step_rate", step_rate).select(F.col("source").alias("mixed_source"), F.struct(steps.alias("steps"), state["sums"].alias("sums")).alias("poisson"))
 
+    if rates.count() <= BROADCAST_SOURCES:
+        table = F.broadcast(table)
+
     rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("own_source"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
     joined = rows.join(table, F.col("own_source").eqNullSafe(F.col("mixed_source")))
     count = F.aggregate(
