@@ -1,34 +1,27 @@
-"""Dense vectors for corpus chunks and approximate nearest-neighbour search.
+"""Dense vectors for corpus chunks and nearest-neighbour search.
 
 Vectors are signed feature hashes of a chunk's tokens (Weinberger et al.,
 "Feature Hashing for Large Scale Multitask Learning", ICML 2009), L2
 normalized, so cosine similarity approximates the cosine of the term-count
 vectors. They need no model and are computed row by row in the JVM.
 
-Search uses random-hyperplane locality-sensitive hashing (Charikar,
-"Similarity Estimation Techniques from Rounding Algorithms", STOC 2002) with
-banding: a chunk is a candidate for a probe when all bits of some band agree.
-Candidates are re-scored with the exact cosine and the top ``k`` kept per
-probe. Comparing every probe with every chunk would be a cross join; banding
-keeps the work proportional to the candidates. Identical vectors always
-collide; the chance to find a neighbour grows with its similarity, set by
-``bands`` and ``bits_per_band``.
+Search is exact. The probes are a stated set of queries: blocks of them meet
+shares of the chunks, each pair of a block and a share is one matrix product in
+one task, and only its best ``k`` chunks per probe leave the task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from corpusmill.sources.tables import cut_lineage
 
 DIMENSIONS = 256
-BANDS = 16
-BITS_PER_BAND = 8
-SEED = 20240101
+#: Probes and chunks that meet in one task.
+BLOCK_PROBES, SHARE_CHUNKS = 2_048, 20_000
 
 
 def hashed_vector(tokens: Column, dimensions: int = DIMENSIONS) -> Column:
@@ -57,56 +50,34 @@ def hashed_vector(tokens: Column, dimensions: int = DIMENSIONS) -> Column:
     )
 
 
-def cosine(a: Column, b: Column) -> Column:
-    """Dot product of two unit vectors."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-
-
-def _band_keys(vectors: DataFrame, id_cols: list[str], bands: int, bits: int, seed: int) -> DataFrame:
-    """``(*ids, band, key)``: the LSH key of every band of every vector, computed with numpy per batch."""
-    planes = np.random.default_rng(seed).standard_normal((bands * bits, DIMENSIONS))
-    weights = (1 << np.arange(bits)).astype(np.int64)
-    schema = T.StructType(
-        [*[f for f in vectors.schema.fields if f.name in id_cols],
-         T.StructField("band", T.IntegerType()), T.StructField("key", T.LongType())]
-    )
-
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            mat = np.stack(batch["vector"].to_numpy())
-            signs = (mat @ planes.T > 0).reshape(len(batch), bands, bits)
-            codes = (signs * weights).sum(axis=2)
-            out = batch[id_cols].loc[batch.index.repeat(bands)].reset_index(drop=True)
-            out["band"] = np.tile(np.arange(bands, dtype=np.int32), len(batch))
-            out["key"] = codes.reshape(-1).astype(np.int64)
-            yield out
-
-    return vectors.select(*id_cols, "vector").mapInPandas(keys, schema)
-
+def nearest(probes: DataFrame, chunks: DataFrame, k: int = 5) -> DataFrame:
+    """Top ``k`` chunks per probe by cosine, ties to the smaller document and chunk.
 
-def nearest(
-    probes: DataFrame,
-    chunks: DataFrame,
-    k: int = 5,
-    bands: int = BANDS,
-    bits_per_band: int = BITS_PER_BAND,
-    seed: int = SEED,
-) -> DataFrame:
-    """Top ``k`` chunks per probe by cosine among LSH candidates.
-
-    ``probes(probe_id, vector)`` and ``chunks(doc_id, chunk_index, vector)``;
-    returns ``probe_id, rank, doc_id, chunk_index, similarity``.
+    ``probes(probe_id, vector)`` and ``chunks(doc_id, chunk_index, vector)`` hold
+    unit vectors; returns ``probe_id, rank, doc_id, chunk_index, similarity``.
     """
-    p_keys = _band_keys(probes, ["probe_id"], bands, bits_per_band, seed)
-    c_keys = _band_keys(chunks, ["doc_id", "chunk_index"], bands, bits_per_band, seed)
-    candidates = p_keys.join(c_keys, ["band", "key"]).select("probe_id", "doc_id", "chunk_index").distinct()
-    scored = (
-        candidates.join(probes.select("probe_id", F.col("vector").alias("pv")), "probe_id")
-        .join(chunks.select("doc_id", "chunk_index", F.col("vector").alias("cv")), ["doc_id", "chunk_index"])
-        .select("probe_id", "doc_id", "chunk_index", F.round(cosine(F.col("pv"), F.col("cv")), 9).alias("similarity"))
-    )
+    spark = chunks.sparkSession
+    probes, chunks = cut_lineage(spark, probes.select("probe_id", "vector")), cut_lineage(spark, chunks.select("doc_id", "chunk_index", "vector"))
+    blocks, shares = (max(1, -(-n // size)) for n, size in ((probes.count(), BLOCK_PROBES), (chunks.count(), SHARE_CHUNKS)))
+    part = lambda n, *key: F.pmod(F.xxhash64(*key), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asking = probes.select("probe_id", F.col("vector").alias("probe"), part(blocks, "probe_id").alias("p_block"), every(shares).alias("p_share"))
+    offered = chunks.select("*", every(blocks).alias("block"), part(shares, "doc_id", "chunk_index").alias("share"))
+
+    def best(p: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        columns = ["probe_id", "doc_id", "chunk_index", "similarity"]
+        if p.empty or c.empty:
+            return pd.DataFrame(columns=columns)
+        c = c.sort_values(["doc_id", "chunk_index"])
+        scores = np.round(np.stack(p["probe"]) @ np.stack(c["vector"]).T, 9)
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        found = c[["doc_id", "chunk_index"]].iloc[top.ravel()].reset_index(drop=True)
+        found["probe_id"] = np.repeat(p["probe_id"].to_numpy(), top.shape[1])
+        found["similarity"] = np.take_along_axis(scores, top, axis=1).ravel()
+        return found[columns]
+
+    pairs = asking.groupBy("p_block", "p_share").cogroup(offered.groupBy("block", "share"))
+    scored = pairs.applyInPandas(best, "probe_id long, doc_id long, chunk_index int, similarity double")
     order = Window.partitionBy("probe_id").orderBy(F.desc("similarity"), "doc_id", "chunk_index")
     return (
         scored.withColumn("rank", F.row_number().over(order))

@@ -110,12 +110,11 @@ def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_search_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The ``k`` chunks most similar to each probe, among locality-sensitive hash candidates."""
-    chunk_vectors = cut_lineage(spark, embed_documents(spark, data_dir))
+    """The ``k`` chunks most similar to each probe, by exact cosine."""
     probes = (
         read_table(spark, data_dir, "probes")
         .select("probe_id", text.tokens("query").alias("tokens"))
         .where(F.size("tokens") > 0)
         .select("probe_id", vectors.hashed_vector(F.col("tokens")).alias("vector"))
     )
-    return vectors.nearest(probes, chunk_vectors, k)
+    return vectors.nearest(probes, embed_documents(spark, data_dir), k)
