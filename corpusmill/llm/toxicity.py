@@ -79,17 +79,30 @@ def _score(model: Model, texts: list[str]) -> np.ndarray:
 
 
 def _evidence(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
-    """Log odds of words by label, over distinct pairs with the word before, so that copies of a text count once."""
+    """Frequent words with their log odds by label, or 0 where chance explains the difference.
+
+    Words count over distinct pairs with the word before, so that copies of a
+    text count once. With so many words some are one-sided by chance: the odds
+    stand only if the counts are less likely than one in the number of words.
+    """
     counts = (Counter(), Counter())
     for label in (0, 1):
         pairs = set()
         for text in (t for t, x in zip(texts, toxic) if x == label):
             words = [EDGES.sub("", w) for w in text.lower().split()]
             pairs.update(zip(["", *words], words))
-        counts[label].update(w for _, w in pairs)
-    n = [sum(c.values()) + 1 for c in counts]
-    odds = {w: np.log((counts[1][w] + 0.3) / n[1]) - np.log((counts[0][w] + 0.3) / n[0]) for c in counts for w in c if w and counts[0][w] + counts[1][w] >= 4}
-    return dict(sorted(odds.items(), key=lambda x: (-abs(x[1]), x[0]))[:KNOWN_WORDS])
+        counts[label].update(w for _, w in pairs if w)
+    total = counts[0] + counts[1]
+    words = [w for w, _ in sorted(total.items(), key=lambda x: (-x[1], x[0]))[:KNOWN_WORDS]]
+    if not words:
+        return {}
+    clean, bad = (np.array([c[w] for w in words], float) for c in counts)
+    n = clean + bad
+    usual = (sum(counts[1].values()) + 1) / (sum(total.values()) + 2)
+    share = np.clip(bad / n, 1e-9, 1 - 1e-9)
+    surprise = n * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
+    odds = np.log((bad + 0.3) / usual) - np.log((clean + 0.3) / (1 - usual))
+    return dict(zip(words, np.where(surprise > np.log(len(total)), odds, 0).tolist()))
 
 
 def fit_network(texts: list[str], toxic: np.ndarray, seed: int = 5, epochs: int = 6) -> Model:
