@@ -2,25 +2,21 @@
 
 The store keeps three Parquet datasets under one folder:
 
-``questions``
-    the newest revision per (tag, question_id), partitioned by a hash bucket
-    of ``question_id``;
-``answers``
-    the newest revision per ``answer_id``, partitioned by a hash bucket of
-    ``answer_id``;
+``questions`` and ``answers``
+    the landed rows, each batch appended as its own ``batch`` partition;
 ``documents``
     one document per (tag, question_id), partitioned by ``tag``.
 
-``apply`` merges newly landed rows. It rewrites only the state buckets the new
-rows fall in, then recomputes the documents of the (tag, question) keys they
-touch: keys of new question rows, and every tag's key of a question that
-gained, changed or lost an answer. Only the tags holding a touched key are
-rewritten. Newest-revision picks are maxima, so merging the same rows twice
-changes nothing, and the order in which rows arrive does not matter.
+``apply`` appends newly landed rows, then recomputes the documents of the
+(tag, question) keys they touch: keys of new question rows, and every tag's key
+of a question that gained, changed or lost an answer. Only the tags holding a
+touched key are rewritten; the stored rows are never rewritten, so a small batch
+writes what it brought.
 
-Each rewrite goes through a staging folder first: a partition cannot be read
-and overwritten by the same job, and a failure before the final overwrite
-leaves the stored data as it was.
+Earlier revisions stay in the store. An answer that moves to another question is
+therefore known under both, also when a run stopped halfway and its batch is
+applied again. Newest-revision picks are maxima, so applying the same rows twice
+changes nothing, and the order in which rows arrive does not matter.
 """
 
 from __future__ import annotations
@@ -32,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusmill.operators import documents as docs_ops
+from corpusmill.operators import posts as post_ops
 from corpusmill.operators import revisions
 from corpusmill.sources import sinks
 
@@ -43,7 +40,6 @@ QUESTION_STATE = T.StructType(
         T.StructField("title", T.StringType()),
         T.StructField("body", T.StringType()),
         T.StructField("accepted_answer_id", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 ANSWER_STATE = T.StructType(
@@ -53,7 +49,6 @@ ANSWER_STATE = T.StructType(
         T.StructField("body", T.StringType()),
         T.StructField("score", T.IntegerType()),
         T.StructField("question_id", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 DOCUMENTS = T.StructType(
@@ -67,8 +62,6 @@ DOCUMENTS = T.StructType(
 )
 
 
-# Tasks writing one tag's documents when a tag is rewritten.
-WRITERS_PER_TAG = 4
 # Hash buckets of the state tables; size them so one bucket is a few hundred MB.
 DEFAULT_BUCKETS = 16
 
@@ -120,9 +113,8 @@ class KeyedState:
                 else self.spark.createDataFrame([], full)
             )
             merged = revisions.newest(old.unionByName(new), self.keys, self.order, payload=[*self.columns, "bucket"])
-            merged = merged.select(*self.columns, "bucket").repartition("bucket")
-            merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-            sinks.overwrite_partitions(self.spark.read.schema(full).parquet(staging), self.path, ["bucket"])
+            stored = sinks.materialize(self.spark, merged.select(*self.columns, "bucket"), staging)
+            sinks.overwrite_partitions(stored, self.path, ["bucket"])
             sinks.remove_own_folder(self.spark, staging)
         sinks.remove_own_folder(self.spark, staging + "-new")
 
@@ -130,19 +122,14 @@ class KeyedState:
 class DocumentStore:
     """Documents per (tag, question) kept current by merging landed rows."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    # ------------------------------------------------------------ paths and reads
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        if sinks.path_exists(self.spark, self._path(name)):
-            return self.spark.read.schema(schema).parquet(self._path(name))
+        path = f"{self.root}/{name}"
+        if sinks.path_exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
         return self.spark.createDataFrame([], schema)
 
     def documents(self) -> DataFrame:
@@ -150,88 +137,37 @@ class DocumentStore:
         docs = self._read("documents", DOCUMENTS).where(F.col("question_id").isNotNull())
         return docs.select("tag", "question_id", "title", "question_body", "response_body")
 
-    def latest_questions(self) -> DataFrame:
-        return self._read("questions", QUESTION_STATE)
-
-    def latest_answers(self) -> DataFrame:
-        return self._read("answers", ANSWER_STATE)
-
-    # ------------------------------------------------------------ rewriting
-
-    def _replace(self, name: str, rows: DataFrame, part: str) -> None:
-        """Overwrite the partitions present in ``rows`` through a staging folder.
-
-        Rows are clustered by partition first, so each bucket is written by one
-        task (buckets are hash-balanced) and each tag by at most
-        ``WRITERS_PER_TAG`` tasks, instead of every task writing a small file
-        into every partition.
-        """
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        if part == "bucket":
-            rows = rows.repartition(part)
-        else:
-            rows = rows.repartition(part, F.pmod(F.xxhash64("question_id"), F.lit(WRITERS_PER_TAG)))
-        rows.write.mode("errorifexists").partitionBy(part).parquet(staging)
-        staged = self.spark.read.schema(rows.schema).parquet(staging)
-        sinks.overwrite_partitions(staged, self._path(name), [part])
-        sinks.remove_own_folder(self.spark, staging)
-
-    def _bucket(self, col: str):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def _touched_buckets(self, rows: DataFrame) -> list[int]:
-        # At most ``buckets`` small integers reach the driver.
-        return [r[0] for r in rows.select("bucket").distinct().collect()]
-
-    def _merge_state(self, name: str, schema: T.StructType, new: DataFrame, keys: list[str], order: tuple) -> None:
-        buckets = self._touched_buckets(new)
-        if not buckets:
-            return
-        old = self._read(name, schema).where(F.col("bucket").isin(buckets))
-        merged = revisions.newest(old.unionByName(new), keys, order, payload=["bucket"])
-        self._replace(name, merged.select(*[f.name for f in schema.fields]), "bucket")
-
-    # ------------------------------------------------------------ merging rows
-
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        folder = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        self._staged.append(folder)
-        return sinks.materialize(self.spark, df, folder)
-
     def apply(self, questions: DataFrame, answers: DataFrame) -> None:
         """Merge newly landed question and answer rows (table columns)."""
-        self._staged: list[str] = []
-        new_q = self._stage(
-            questions.where(F.col("question_id").isNotNull())
-            .select(*[f.name for f in QUESTION_STATE.fields if f.name != "bucket"])
-            .withColumn("bucket", self._bucket("question_id")),
-            "new-questions",
+        batch = f"b{uuid.uuid4().hex[:12]}"
+        new_q = sinks.materialize(
+            self.spark,
+            questions.where(F.col("question_id").isNotNull()).select(*QUESTION_STATE.names),
+            f"{self.root}/questions/batch={batch}",
         )
-        new_a = self._stage(
-            revisions.with_ids(answers)
-            .select(*[f.name for f in ANSWER_STATE.fields if f.name != "bucket"])
-            .withColumn("bucket", self._bucket("answer_id")),
-            "new-answers",
+        new_a = sinks.materialize(
+            self.spark,
+            revisions.with_ids(answers).select(*ANSWER_STATE.names),
+            f"{self.root}/answers/batch={batch}",
         )
-
-        # Questions whose answers may change: those of the new answer rows, and
-        # those the same answers pointed to before (a revision can move an answer).
-        before = self.latest_answers().join(new_a.select("answer_id").distinct(), "answer_id", "left_semi")
-        moved = self._stage(new_a.select("question_id").unionByName(before.select("question_id")).distinct(), "moved")
-
-        self._merge_state("questions", QUESTION_STATE, new_q, ["tag", "question_id"], revisions.QUESTION_ORDER)
-        self._merge_state("answers", ANSWER_STATE, new_a, ["answer_id"], revisions.ANSWER_ORDER)
-
-        state_q = self.latest_questions()
-        touched = self._stage(
-            new_q.select("tag", "question_id")
-            .unionByName(state_q.join(moved, "question_id", "left_semi").select("tag", "question_id"))
-            .distinct(),
-            "touched",
+        all_q, all_a = self._read("questions", QUESTION_STATE), self._read("answers", ANSWER_STATE)
+
+        # Every question that any revision of the new answers ever belonged to.
+        answered = (
+            all_a.select("answer_id", "question_id")
+            .join(new_a.select("answer_id").distinct(), "answer_id", "left_semi")
+            .select("question_id")
+            .distinct()
         )
-        touched_qids = touched.select("question_id").distinct()
-        latest_q = state_q.join(touched, ["tag", "question_id"], "left_semi").drop("bucket")
-        latest_a = self.latest_answers().join(touched_qids, "question_id", "left_semi").drop("bucket")
+        keys = all_q.select("tag", "question_id")
+        touched_folder = f"{self.root}/_staging/touched-{batch}"
+        touched = sinks.materialize(
+            self.spark,
+            new_q.select("tag", "question_id").unionByName(keys.join(answered, "question_id", "left_semi")).distinct(),
+            touched_folder,
+        )
+        latest_q = revisions.latest_questions(all_q.join(touched, ["tag", "question_id"], "left_semi"), by_tag=True)
+        latest_a = revisions.latest_answers(post_ops.answers_ever_to(all_a, touched))
         fresh = docs_ops.documents(latest_q, latest_a, by_tag=True)
 
         tags = touched.select("tag").distinct()
@@ -243,15 +179,11 @@ class DocumentStore:
         )
         # One marker row (null question_id) per rewritten tag, so a tag whose
         # documents all went away is still replaced, with nothing deleted by path.
-        markers = tags.select(
-            F.lit(None).cast("bigint").alias("question_id"),
-            F.lit(None).cast("string").alias("title"),
-            F.lit(None).cast("string").alias("question_body"),
-            F.lit(None).cast("string").alias("response_body"),
-            "tag",
-        )
-        columns = [f.name for f in DOCUMENTS.fields]
-        rows = kept.select(*columns).unionByName(fresh.select(*columns)).unionByName(markers)
-        self._replace("documents", rows, "tag")
-        for folder in self._staged:
+        markers = tags.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in DOCUMENTS if f.name != "tag"], "tag")
+        rows = kept.select(*DOCUMENTS.names).unionByName(fresh.select(*DOCUMENTS.names)).unionByName(markers)
+        # A partition cannot be read and overwritten by the same job.
+        documents_folder = f"{self.root}/_staging/documents-{batch}"
+        ready = sinks.materialize(self.spark, rows, documents_folder)
+        sinks.overwrite_partitions(ready, f"{self.root}/documents", ["tag"])
+        for folder in (touched_folder, documents_folder):
             sinks.remove_own_folder(self.spark, folder)

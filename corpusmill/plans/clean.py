@@ -178,9 +178,9 @@ def run_clean_files(
 
 
 def run_clean_all_tags(spark: SparkSession, data_dir: str, path: str, tags: Sequence[str] | None = None) -> None:
-    """Write every tag's documents partitioned by tag, replacing only the tags written."""
+    """Write every tag's documents as JSON lines partitioned by tag, replacing only the tags written."""
     questions, answers = _tables(spark, data_dir)
-    sinks.overwrite_partitions(all_tag_documents(questions, answers, tags), path, ["tag"])
+    sinks.overwrite_partitions(all_tag_documents(questions, answers, tags), path, ["tag"], fmt="json")
 
 
 # ---------------------------------------------------------------- reference SQL

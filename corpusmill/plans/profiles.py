@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.operators import quantiles, revisions
 from corpusmill.plans import sql
-from corpusmill.sources.tables import cut_lineage, read_table
+from corpusmill.sources.tables import cut_lineage, read_table, work_folder
 
 DAY_SECONDS = 86_400
 
@@ -189,11 +189,17 @@ def quarantine_rules(rows: DataFrame, kind: str, id_col: str) -> DataFrame:
     )
 
 
-def quarantine_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows breaking a validity rule, with the rule; repeats kept."""
+def quarantine_posts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write landed rows breaking a validity rule, with the rule, to a quarantine table and read it.
+
+    Repeats are kept; each run replaces the table.
+    """
+    path = path or work_folder(spark, "quarantined-posts")
     q = quarantine_rules(read_table(spark, data_dir, "questions"), "question", "question_id")
     a = quarantine_rules(read_table(spark, data_dir, "answers"), "answer", "answer_id")
-    return q.unionByName(a)
+    flagged = q.unionByName(a)
+    flagged.write.mode("overwrite").parquet(path)
+    return spark.read.schema(flagged.schema).parquet(path)
 
 
 def late_answer_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusmill.sources import paths
+from corpusmill.sources import paths, sinks
 
 PARTITIONS = ["user_name", "tag", "kind"]
 STORED = T.StructType(
@@ -55,7 +55,8 @@ def store_pages(pages: DataFrame, root: str) -> str:
     if offending:
         raise paths.UnsafePathSegment(f"refusing to store pages under unsafe names: {offending}")
     target = paths.raw_zone_path(root)
-    pages.select(*[f.name for f in STORED.fields]).write.mode("append").partitionBy(*PARTITIONS).parquet(target)
+    rows = sinks.gathered(pages.select(*STORED.names), PARTITIONS)
+    rows.write.mode("append").partitionBy(*PARTITIONS).parquet(target)
     return target
 
 

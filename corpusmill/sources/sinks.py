@@ -12,7 +12,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corpusmill import schemas
 from corpusmill.sources import paths
 
 
@@ -87,11 +89,48 @@ def write_document_files(spark: SparkSession, docs: DataFrame, root: str, user:
     return target
 
 
+def gathered(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows of small partitions in one task each, and those of large ones spread over several.
+
+    Without it every task writes a small file into every partition.
+    """
+    return df.hint("rebalance", *by)
+
+
+def write_tag_documents(spark: SparkSession, docs: DataFrame, root: str, user: str, tags: Sequence[str]) -> list[str]:
+    """Replace the documents of several tags, one JSON line per document.
+
+    ``docs`` also holds ``tag``. Every name is checked before anything is written;
+    then each of ``tags`` gets its folder ``cleaned/{user}/{tag}``, an empty one if
+    it has no documents. Other tags are untouched.
+    """
+    targets = {tag: paths.cleaned_path(root, user, tag) for tag in tags}
+    folder = f"{root.rstrip('/')}/cleaned/_staging-{uuid.uuid4().hex[:12]}"
+    gathered(docs, ["tag"]).write.mode("errorifexists").partitionBy("tag").parquet(folder)
+    ready = spark.read.schema(docs.schema).parquet(folder)
+    for tag, target in targets.items():
+        one = ready.where(F.col("tag") == tag).drop("tag")
+        one.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
+    remove_own_folder(spark, folder)
+    return list(targets.values())
+
+
+def read_tag_documents(spark: SparkSession, root: str, user: str, tags: Sequence[str]) -> DataFrame:
+    """The stored documents of several of a user's tags, with their tag."""
+    docs = spark.createDataFrame([], schemas.DOCUMENT).select(F.lit("").alias("tag"), "*")
+    for tag in tags:
+        stored = spark.read.schema(schemas.DOCUMENT).json(paths.cleaned_path(root, user, tag))
+        docs = docs.unionByName(stored.withColumn("tag", F.lit(tag)))
+    return docs
+
+
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; other partitions stay."""
     (
-        df.write.mode("overwrite")
+        gathered(df, by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("ignoreNullFields", "false")
         .partitionBy(*by)
         .format(fmt)
         .save(path)
@@ -106,12 +145,12 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str, by:
     ``saveAsTable`` overwrite would drop every other partition.
     """
     if not spark.catalog.tableExists(name):
-        df.write.partitionBy(*by).format("parquet").option("path", path).saveAsTable(name)
+        gathered(df, by).write.partitionBy(*by).format("parquet").option("path", path).saveAsTable(name)
         return
     columns = [c for c in spark.table(name).columns]
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.select(*columns).write.insertInto(name, overwrite=True)
+        gathered(df.select(*columns), by).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
