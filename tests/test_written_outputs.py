@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from corpusmill import submit_clean
-from corpusmill.plans import clean, profiles, tags
+from corpusmill.plans import clean, profiles, raw, tags
 from corpusmill.sources import sinks
 
 
@@ -56,3 +56,14 @@ def test_submitted_clean_job(spark, scratch_dir):
     submit_clean.main(args)
     assert as_set(sinks.read_tag_documents(spark, scratch_dir, "ana", ["dbt"])) == {("dbt", 1, "t", None, "a")}
     assert submit_clean.arguments(["--env", "x", "--root", "r", "--user", "u"]).tag == "python-polars"
+
+
+def test_pages_stored_twice_are_cleaned_and_quarantined_once(spark, data_root, scratch_dir):
+    data_dir = str(data_root / "sf0.01")
+    for _ in range(2):
+        raw.store_raw_pages(spark, data_dir, scratch_dir)
+    cleaned = spark.read.parquet(raw.run_clean_raw_zone(spark, scratch_dir))
+    want = raw.clean_from_raw_pages(spark, data_dir)
+    assert {tuple(r) for r in cleaned.select(want.columns).collect()} == {tuple(r) for r in want.collect()}
+    assert cleaned.count() == want.count() > 0
+    assert spark.read.parquet(scratch_dir + "/quarantine").count() == raw.quarantine_raw_pages(spark, data_dir).count()
