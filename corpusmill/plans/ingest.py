@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.operators import pages as page_ops
+from corpusmill.plans import raw
 from corpusmill.plans import tags as tag_plans
 from corpusmill.sources import api, raw_zone, sinks
-from corpusmill.sources.tables import table_path
+from corpusmill.sources.tables import table_path, work_folder
 
 
 def question_key() -> Column:
@@ -44,24 +45,60 @@ def unfinished_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return requests.join(last.select("kind", "request_key").distinct(), ["kind", "request_key"], "left_anti").select(requests.columns)
 
 
-def replay_question_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetch of every planned question window, against the recorded tries of ``api_responses``.
+def replayed_pages(requests: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The good pages of each distinct request, fetched from recorded tries.
 
-    Runs the same loop as against the live API, without its waits. Each distinct
-    request is one group, which holds the recorded tries of that request alone.
+    ``requests`` holds ``kind`` and ``request_key``, ``recorded`` the tries in the
+    order of ``response_id``. Runs the same loop as against the live API, without
+    its waits. Each request is one group, which holds its own tries alone.
+    Returns ``kind, request_key, page, fetched_at, payload``.
     """
-    windows = tag_plans.plan_fetch_windows(spark, data_dir).select("tag", "window_start", "window_end").distinct()
-    recorded = spark.read.parquet(table_path(data_dir, "api_responses")).where("kind = 'questions'")
-    tries = recorded.select("response_id", "request_key", "page", "payload").join(windows.withColumn("request_key", question_key()), "request_key")
-    asked = ["tag", "window_start", "window_end"]
+    asked = ["kind", "request_key"]
+    tries = recorded.select(*asked, "response_id", "page", "payload").join(requests.select(*asked).distinct(), asked)
 
     def replay(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         by_page = rows.sort_values("response_id").groupby("page")["payload"].apply(list).to_dict()
-        transport = api.RecordedTransport(by_page)
-        fetched = api.fetch_request(transport, "", key[0], "questions", rows["request_key"].iloc[0], max_tries=None, sleep=lambda seconds: None)
-        return pd.DataFrame([(*key, r[4], r[6]) for r in fetched if api.is_good_page(r[6])], columns=[*asked, "page", "payload"])
+        fetched = api.fetch_request(api.RecordedTransport(by_page), "", "", *key, max_tries=None, sleep=lambda seconds: None)
+        return pd.DataFrame([(*key, *r[4:]) for r in fetched if api.is_good_page(r[6])], columns=[*asked, "page", "fetched_at", "payload"])
+
+    return tries.groupBy(*asked).applyInPandas(replay, "kind string, request_key string, page int, fetched_at timestamp, payload string")
+
+
+def replay_question_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch of every planned question window, against the recorded tries of ``api_responses``."""
+    windows = tag_plans.plan_fetch_windows(spark, data_dir).select("tag", "window_start", "window_end").distinct()
+    asked = windows.select("*", F.lit("questions").alias("kind"), question_key().alias("request_key"))
+    pages = replayed_pages(asked, spark.read.parquet(table_path(data_dir, "api_responses")))
+    return asked.join(pages, ["kind", "request_key"]).select("tag", "window_start", "window_end", "page", "payload")
+
 
-    return tries.groupBy(*asked).applyInPandas(replay, "tag string, window_start long, window_end long, page int, payload string")
+def ingest_and_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """From fetch requests to documents: fetch questions, then their answers, land all pages and clean them.
+
+    Answers come from the recorded tries of ``api_responses``; a response that
+    several users or tags ask for is fetched once and landed for each. Pages go
+    to the raw zone, documents to ``cleaned/{user}/{tag}`` and requests whose
+    pages did not all arrive to ``unfinished/``. A later
+    ``raw.run_clean_raw_zone`` needs no fetch.
+    """
+    root = (root or work_folder(spark, "ingest-and-clean")).rstrip("/")
+    staging = f"{root}/_staging/ingest-{uuid.uuid4().hex[:12]}"
+    recorded = spark.read.parquet(table_path(data_dir, "api_responses"))
+
+    def land(requests: DataFrame, kind: str) -> DataFrame:
+        pages = requests.join(replayed_pages(requests, recorded), ["kind", "request_key"])
+        landed = sinks.materialize(spark, _with_ids(pages), f"{staging}/{kind}")
+        raw_zone.store_pages(landed, root)
+        return landed
+
+    asked = question_requests(planned_windows(spark, data_dir))
+    questions = land(asked, "questions")
+    items = page_ops.parse_items(questions).select("user_name", "tag", F.col("question_id").cast("string").alias("request_key")).distinct()
+    asked_next = items.withColumn("kind", F.lit("answers"))
+    pages = questions.unionByName(land(asked_next, "answers"))
+    unfinished_requests(asked.unionByName(asked_next), pages).write.mode("append").parquet(f"{root}/unfinished")
+    sinks.remove_own_folder(spark, staging)
+    return sinks.read_owned_documents(spark, root, raw.run_clean_raw_zone(spark, root))
 
 
 def answer_requests(question_pages: DataFrame) -> DataFrame:

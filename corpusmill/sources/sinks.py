@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,31 +98,53 @@ def gathered(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *by)
 
 
-def write_tag_documents(spark: SparkSession, docs: DataFrame, root: str, user: str, tags: Sequence[str]) -> list[str]:
-    """Replace the documents of several tags, one JSON line per document.
+#: Folders that are written at the same time.
+FOLDERS_AT_ONCE = 8
+
+
+def write_owned_documents(spark: SparkSession, docs: DataFrame, root: str, owners: Sequence[tuple[str, str]]) -> list[str]:
+    """Replace the documents of several users and tags, one JSON line per document.
 
-    ``docs`` also holds ``tag``. Every name is checked before anything is written;
-    then each of ``tags`` gets its folder ``cleaned/{user}/{tag}``, an empty one if
-    it has no documents. Other tags are untouched.
+    ``docs`` also holds ``user_name`` and ``tag``. Every name is checked before
+    anything is written; then each (user, tag) of ``owners`` gets its folder
+    ``cleaned/{user}/{tag}``, an empty one if it has no documents. Other folders
+    are untouched.
     """
-    targets = {tag: paths.cleaned_path(root, user, tag) for tag in tags}
+    targets = [paths.cleaned_path(root, *owner) for owner in owners]
     folder = f"{root.rstrip('/')}/cleaned/_staging-{uuid.uuid4().hex[:12]}"
-    gathered(docs, ["tag"]).write.mode("errorifexists").partitionBy("tag").parquet(folder)
+    by = ["user_name", "tag"]
+    gathered(docs, by).write.mode("errorifexists").partitionBy(*by).parquet(folder)
     ready = spark.read.schema(docs.schema).parquet(folder)
-    for tag, target in targets.items():
-        one = ready.where(F.col("tag") == tag).drop("tag")
+
+    def write(owner: tuple[str, str], target: str) -> None:
+        one = ready.where((F.col("user_name") == owner[0]) & (F.col("tag") == owner[1])).drop(*by)
         one.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
+
+    with ThreadPoolExecutor(FOLDERS_AT_ONCE) as pool:
+        list(pool.map(write, owners, targets))
     remove_own_folder(spark, folder)
-    return list(targets.values())
+    return targets
+
+
+def read_owned_documents(spark: SparkSession, root: str, owners: Sequence[tuple[str, str]]) -> DataFrame:
+    """The stored documents of several users and tags, with ``user_name`` and ``tag``, in one scan."""
+    if not owners:
+        return spark.createDataFrame([], schemas.DOCUMENT).select(F.lit("").alias("user_name"), F.lit("").alias("tag"), "*")
+    stored = spark.read.schema(schemas.DOCUMENT).json([paths.cleaned_path(root, *owner) for owner in owners])
+    folders = F.split("_metadata.file_path", "/")
+    # File paths are escaped as in URLs, but a plus sign in them is no space.
+    name = lambda place: F.url_decode(F.replace(F.element_at(folders, place), F.lit("+"), F.lit("%2B")))
+    return stored.select(name(-3).alias("user_name"), name(-2).alias("tag"), *schemas.DOCUMENT.names)
+
+
+def write_tag_documents(spark: SparkSession, docs: DataFrame, root: str, user: str, tags: Sequence[str]) -> list[str]:
+    """Replace one user's documents of several tags; ``docs`` also holds ``tag``."""
+    return write_owned_documents(spark, docs.withColumn("user_name", F.lit(user)), root, [(user, tag) for tag in tags])
 
 
 def read_tag_documents(spark: SparkSession, root: str, user: str, tags: Sequence[str]) -> DataFrame:
     """The stored documents of several of a user's tags, with their tag."""
-    docs = spark.createDataFrame([], schemas.DOCUMENT).select(F.lit("").alias("tag"), "*")
-    for tag in tags:
-        stored = spark.read.schema(schemas.DOCUMENT).json(paths.cleaned_path(root, user, tag))
-        docs = docs.unionByName(stored.withColumn("tag", F.lit(tag)))
-    return docs
+    return read_owned_documents(spark, root, [(user, tag) for tag in tags]).drop("user_name")
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:

@@ -109,3 +109,47 @@ def test_replay_fetches_whole_chains(spark, sf):
             more = bool(good) and json.loads(good[0]).get("has_more") is True
             page += 1
     assert got == want and len(want) > 100
+
+
+def good_chain(tries: dict, kind: str, key: str) -> list[dict]:
+    """The items of a request's recorded pages, as far as its chain goes."""
+    items, page, more = [], 1, True
+    while more:
+        good = [p for p in tries.get((kind, key, page), []) if api.is_good_page(p)]
+        items += json.loads(good[0])["items"] if good else []
+        more = bool(good) and json.loads(good[0]).get("has_more") is True
+        page += 1
+    return items
+
+
+def newest(items: list[dict], key: str, order: list[str]) -> dict:
+    """The newest item of each id; an absent field comes last."""
+    rank = lambda item: [(item.get(f) is not None, item.get(f) if item.get(f) is not None else 0) for f in order]
+    best = {}
+    for item in items:
+        if item.get(key) is not None and (item[key] not in best or rank(item) > rank(best[item[key]])):
+            best[item[key]] = item
+    return best
+
+
+def test_ingest_and_clean(spark, sf, tmp_path):
+    got = ingest.ingest_and_clean(spark, sf, str(tmp_path)).collect()
+    tries = {}
+    for r in spark.read.parquet(f"{sf}/api_responses.parquet").orderBy("response_id").collect():
+        tries.setdefault((r.kind, r.request_key, r.page), []).append(r.payload)
+    asked = {}
+    for r in ingest.question_requests(ingest.planned_windows(spark, sf)).collect():
+        asked.setdefault((r.user_name, r.tag), []).extend(good_chain(tries, "questions", r.request_key))
+    want = set()
+    for owner, items in asked.items():
+        questions = newest(items, "question_id", ["last_activity_date", "title", "body", "accepted_answer_id"])
+        found = [a for q in questions for a in good_chain(tries, "answers", str(q)) if a.get("question_id") is not None]
+        answers = newest(found, "answer_id", ["last_activity_date", "body", "score", "question_id"])
+        for i, q in questions.items():
+            own = [a for a in answers.values() if a["question_id"] == i]
+            if own:
+                best = min(own, key=lambda a: (a["answer_id"] != q.get("accepted_answer_id"), a.get("score") is None, -(a.get("score") or 0), a["answer_id"]))
+                want.add((*owner, i, q.get("title"), q.get("body"), best.get("body")))
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 100
+    assert spark.read.parquet(f"{tmp_path}/unfinished").count() > 0
+    assert (tmp_path / "cleaned" / got[0].user_name / got[0].tag).is_dir()

@@ -62,7 +62,7 @@ def test_pages_stored_twice_are_cleaned_and_quarantined_once(spark, data_root, s
     data_dir = str(data_root / "sf0.01")
     for _ in range(2):
         raw.store_raw_pages(spark, data_dir, scratch_dir)
-    cleaned = spark.read.parquet(raw.run_clean_raw_zone(spark, scratch_dir))
+    cleaned = sinks.read_owned_documents(spark, scratch_dir, raw.run_clean_raw_zone(spark, scratch_dir))
     want = raw.clean_from_raw_pages(spark, data_dir)
     assert {tuple(r) for r in cleaned.select(want.columns).collect()} == {tuple(r) for r in want.collect()}
     assert cleaned.count() == want.count() > 0
