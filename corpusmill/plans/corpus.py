@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions import text
 from corpusmill.operators import documents as docs_ops
+from corpusmill.operators import posts as post_ops
 from corpusmill.operators import retrieval, vectors
+from corpusmill.operators.passages import PassageStore
 from corpusmill.plans import clean
-from corpusmill.sources.tables import cut_lineage, landed_by, read_table
+from corpusmill.sources.tables import cut_lineage, landed_after, landed_by, read_table, work_folder
 
 TOP_K = 5
 CHUNK_TOKENS = 200
@@ -78,6 +80,36 @@ def chunk_documents(spark: SparkSession, data_dir: str, size: int = CHUNK_TOKENS
     return retrieval.chunk(merged_corpus(spark, data_dir), size)
 
 
+def questions_touched_after(questions: DataFrame, answers: DataFrame, cutoff: str) -> DataFrame:
+    """Ids of the questions whose document may differ through rows landed after ``cutoff``.
+
+    An answer that landed again may have moved, so the questions that it belonged
+    to before count too.
+    """
+    landed = landed_after(answers, cutoff).select("answer_id").distinct()
+    touched = answers.select("answer_id", "question_id").join(landed, "answer_id", "left_semi").select("question_id")
+    return touched.union(landed_after(questions, cutoff).select("question_id")).where("question_id is not null").distinct()
+
+
+def refresh_passages(spark: SparkSession, data_dir: str, store: PassageStore, since: str) -> str:
+    """Update a passage store with the rows landed after ``since``; returns the name of the run.
+
+    Only the documents that these rows touch are built and compared.
+    """
+    questions, answers = read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "answers")
+    touched = cut_lineage(spark, questions_touched_after(questions, answers, since))
+    wanted = questions.join(touched, "question_id", "left_semi")
+    docs = docs_ops.merge_by_question(clean.all_tag_documents(wanted, post_ops.answers_ever_to(answers, wanted)))
+    return store.refresh(retrieval.corpus_text(docs), touched.withColumnRenamed("question_id", "doc_id"))
+
+
+def refresh_knowledge_base(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the passages of the corpus as of the cutoff, refresh them with all later rows, and read them back."""
+    store = PassageStore(spark, root or work_folder(spark, "passages"), CHUNK_TOKENS)
+    store.refresh(merged_corpus(spark, data_dir, clean.DEFAULT_CUTOFF))
+    return store.passages(refresh_passages(spark, data_dir, store, clean.DEFAULT_CUTOFF))
+
+
 def corpus_stats_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: documents, total and average tokens, and the largest document."""
     docs = clean.clean_all_tags(spark, data_dir)
