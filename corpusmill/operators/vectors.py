@@ -5,13 +5,17 @@ Vectors are signed feature hashes of a chunk's tokens (Weinberger et al.,
 normalized, so cosine similarity approximates the cosine of the term-count
 vectors. They need no model and are computed row by row in the JVM.
 
-Search is exact. The probes are a stated set of queries: blocks of them meet
-shares of the chunks, each pair of a block and a share is one matrix product in
-one task, and only its best ``k`` chunks per probe leave the task.
+For search, the chunks are divided into groups around centres, and each probe
+visits the groups whose centres are nearest to it. Within a group, blocks of
+probes meet shares of the chunks: each pair of a block and a share is one matrix
+product in one task, and only its best ``k`` chunks per probe leave the task. A
+probe that visits every group gets the exact result.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +26,8 @@ from corpusmill.sources.tables import cut_lineage
 DIMENSIONS = 256
 #: Probes and chunks that meet in one task.
 BLOCK_PROBES, SHARE_CHUNKS = 2_048, 20_000
+#: Chunks from which the centres of groups are learned, at most.
+SAMPLE_CHUNKS = 20_000
 
 
 def hashed_vector(tokens: Column, dimensions: int = DIMENSIONS) -> Column:
@@ -50,33 +56,88 @@ def hashed_vector(tokens: Column, dimensions: int = DIMENSIONS) -> Column:
     )
 
 
-def nearest(probes: DataFrame, chunks: DataFrame, k: int = 5) -> DataFrame:
+def is_direction(vector: Column, dimensions: int) -> Column:
+    """Whether a vector has all its numbers, each finite, and not all zero."""
+    finite = lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf")))
+    return (F.size(vector) == dimensions) & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)
+
+
+def unit_vector(vector: Column) -> Column:
+    """The vector scaled to length one."""
+    doubles = vector.cast("array<double>")
+    norm = F.sqrt(F.aggregate(doubles, F.lit(0.0), lambda a, x: a + x * x))
+    return F.zip_with(doubles, F.array_repeat(norm, F.size(vector)), lambda x, n: x / n)
+
+
+def fit_centres(chunks: DataFrame, total: int, rounds: int = 10) -> np.ndarray:
+    """Centres of about the square root of ``total`` groups, by k-means on at most ``SAMPLE_CHUNKS`` chunks."""
+    sample = chunks.orderBy(F.xxhash64("doc_id", "chunk_index"), "doc_id", "chunk_index").limit(SAMPLE_CHUNKS)
+    points = np.array([r.vector for r in sample.select("vector").collect()])
+    count = max(1, min(math.isqrt(total), SAMPLE_CHUNKS // 20))
+    centres = points[:count]
+    for _ in range(rounds):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.where(length > 0, length, 1), centres)
+    return centres
+
+
+def nearest_groups(centres: np.ndarray, count: int):
+    """A function of vectors that gives the ``count`` groups nearest to each."""
+
+    @F.pandas_udf("array<int>")
+    def groups(vectors: pd.Series) -> pd.Series:
+        order = np.argsort(-(np.stack(vectors) @ centres.T), axis=1, kind="stable")
+        return pd.Series(list(order[:, :count].astype("int32")))
+
+    return groups
+
+
+def search(probes: DataFrame, chunks: DataFrame, k: int = 5, visited: float = 1.0, decimals: int = 9) -> DataFrame:
     """Top ``k`` chunks per probe by cosine, ties to the smaller document and chunk.
 
     ``probes(probe_id, vector)`` and ``chunks(doc_id, chunk_index, vector)`` hold
-    unit vectors; returns ``probe_id, rank, doc_id, chunk_index, similarity``.
+    unit vectors; returns ``probe_id, rank, doc_id, chunk_index, similarity``, the
+    last rounded to ``decimals`` before ranking. ``visited`` is the share of groups
+    that a probe visits: with 1 the result is exact, with less it may miss chunks.
     """
     spark = chunks.sparkSession
     probes, chunks = cut_lineage(spark, probes.select("probe_id", "vector")), cut_lineage(spark, chunks.select("doc_id", "chunk_index", "vector"))
-    blocks, shares = (max(1, -(-n // size)) for n, size in ((probes.count(), BLOCK_PROBES), (chunks.count(), SHARE_CHUNKS)))
-    part = lambda n, *key: F.pmod(F.xxhash64(*key), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asking = probes.select("probe_id", F.col("vector").alias("probe"), part(blocks, "probe_id").alias("p_block"), every(shares).alias("p_share"))
-    offered = chunks.select("*", every(blocks).alias("block"), part(shares, "doc_id", "chunk_index").alias("share"))
+    total = chunks.count()
+    if visited < 1 and total:
+        centres = fit_centres(chunks, total)
+        probes = probes.withColumn("group", F.explode(nearest_groups(centres, math.ceil(visited * len(centres)))("vector")))
+        chunks = chunks.withColumn("group", nearest_groups(centres, 1)("vector")[0])
+    else:
+        probes, chunks = probes.withColumn("group", F.lit(0)), chunks.withColumn("group", F.lit(0))
+
+    # One row per group, so at most SAMPLE_CHUNKS / 20 rows are broadcast.
+    parts = lambda df, size, name: df.groupBy("group").agg(F.ceil(F.count("*") / F.lit(size)).cast("int").alias(name))
+    sizes = F.broadcast(parts(probes, BLOCK_PROBES, "blocks").join(parts(chunks, SHARE_CHUNKS, "shares"), "group"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    part = lambda n, *key: F.pmod(F.xxhash64(*key), F.col(n)).cast("int")
+    # Names of their own on one side, as probes may be rows of the chunks.
+    asking = probes.join(sizes, "group").select(
+        "probe_id", F.col("vector").alias("probe"), F.col("group").alias("p_group"), part("blocks", "probe_id").alias("p_block"), every("shares").alias("p_share")
+    )
+    offered = chunks.join(sizes, "group").select(
+        "doc_id", "chunk_index", "vector", "group", every("blocks").alias("block"), part("shares", "doc_id", "chunk_index").alias("share")
+    )
 
     def best(p: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         columns = ["probe_id", "doc_id", "chunk_index", "similarity"]
         if p.empty or c.empty:
             return pd.DataFrame(columns=columns)
         c = c.sort_values(["doc_id", "chunk_index"])
-        scores = np.round(np.stack(p["probe"]) @ np.stack(c["vector"]).T, 9)
+        scores = np.round(np.stack(p["probe"]) @ np.stack(c["vector"]).T, decimals)
         top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         found = c[["doc_id", "chunk_index"]].iloc[top.ravel()].reset_index(drop=True)
         found["probe_id"] = np.repeat(p["probe_id"].to_numpy(), top.shape[1])
         found["similarity"] = np.take_along_axis(scores, top, axis=1).ravel()
         return found[columns]
 
-    pairs = asking.groupBy("p_block", "p_share").cogroup(offered.groupBy("block", "share"))
+    pairs = asking.groupBy("p_group", "p_block", "p_share").cogroup(offered.groupBy("group", "block", "share"))
     scored = pairs.applyInPandas(best, "probe_id long, doc_id long, chunk_index int, similarity double")
     order = Window.partitionBy("probe_id").orderBy(F.desc("similarity"), "doc_id", "chunk_index")
     return (

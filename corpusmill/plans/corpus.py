@@ -11,11 +11,14 @@ from corpusmill.operators import posts as post_ops
 from corpusmill.operators import retrieval, vectors
 from corpusmill.operators.passages import PassageStore
 from corpusmill.plans import clean
-from corpusmill.sources.tables import cut_lineage, landed_after, landed_by, read_table, work_folder
+from corpusmill.sources.tables import cut_lineage, landed_after, landed_by, read_table, table_path, work_folder
 
 TOP_K = 5
 CHUNK_TOKENS = 200
 TOP_TERMS = 100
+# Numbers in a stored passage or query vector, and the share of groups that a search among them visits.
+VECTOR_NUMBERS = 64
+VISITED_SHARE = 0.1
 
 
 def merged_corpus(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
@@ -142,11 +145,40 @@ def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_search_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The ``k`` chunks most similar to each probe, by exact cosine."""
+    """The ``k`` chunks most similar to each probe by cosine.
+
+    Hashed words form no groups that a short probe could pick from, so every
+    group is visited.
+    """
     probes = (
         read_table(spark, data_dir, "probes")
         .select("probe_id", text.tokens("query").alias("tokens"))
         .where(F.size("tokens") > 0)
         .select("probe_id", vectors.hashed_vector(F.col("tokens")).alias("vector"))
     )
-    return vectors.nearest(probes, embed_documents(spark, data_dir), k)
+    return vectors.search(probes, embed_documents(spark, data_dir), k)
+
+
+def dense_search_top_k_recall(spark: SparkSession, data_dir: str, k: int = TOP_K, visited: float = VISITED_SHARE) -> DataFrame:
+    """What vector search finds for each query vector when it visits a share of the groups, against all of them.
+
+    Vectors without a direction are left out: missing or infinite numbers, a
+    wrong length, or all zeros.
+    """
+
+    def directions(table: str) -> DataFrame:
+        rows = spark.read.parquet(table_path(data_dir, table)).where(vectors.is_direction(F.col("vector"), VECTOR_NUMBERS))
+        return rows.withColumn("vector", vectors.unit_vector(F.col("vector")))
+
+    queries = directions("query_vectors").withColumnRenamed("query_id", "probe_id")
+    passages = directions("passage_vectors").select(F.col("passage_id").alias("doc_id"), F.lit(0).alias("chunk_index"), "vector")
+
+    def ids(share: float, name: str) -> DataFrame:
+        found = vectors.search(queries, passages, k, visited=share, decimals=6)
+        ranked = F.array_sort(F.collect_list(F.struct("rank", "doc_id")))
+        return found.groupBy("probe_id").agg(ranked["doc_id"].alias(name))
+
+    both = queries.select("probe_id").join(ids(1.0, "exact_ids"), "probe_id", "left").join(ids(visited, "found_ids"), "probe_id", "left")
+    exact, found = (F.coalesce(c, F.array().cast("array<bigint>")) for c in ("exact_ids", "found_ids"))
+    share = F.when(F.size(exact) > 0, F.size(F.array_intersect(exact, found)) / F.size(exact))
+    return both.select(F.col("probe_id").alias("query_id"), exact.alias("exact_ids"), found.alias("found_ids"), share.alias("recall"))
