@@ -41,7 +41,8 @@ def build_index(corpus: DataFrame) -> DataFrame:
     When ``corpus`` is hash partitioned by ``doc_id`` (as merged documents
     are), the per-document term count runs without a shuffle.
     """
-    docs = tokenized(corpus).select("doc_id", "tokens", F.size("tokens").alias("doc_len"))
+    # No filter for empty documents, which have no terms: it would split every text twice.
+    docs = corpus.select("doc_id", text.tokens("text").alias("tokens")).select("*", F.size("tokens").alias("doc_len"))
     terms = docs.select("doc_id", "doc_len", F.explode("tokens").alias("term"))
     return terms.groupBy("doc_id", "term").agg(
         F.count("*").cast("int").alias("tf"), F.first("doc_len").cast("int").alias("doc_len")
@@ -112,7 +113,6 @@ def chunk(corpus: DataFrame, size: int = 200) -> DataFrame:
 
 def document_frequencies(corpus: DataFrame) -> DataFrame:
     """``(term, df)``: documents containing each term, counted with partial aggregation."""
-    docs = tokenized(corpus)
-    return docs.select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").agg(
+    return corpus.select(F.explode(F.array_distinct(text.tokens("text"))).alias("term")).groupBy("term").agg(
         F.count("*").alias("df")
     )

@@ -34,8 +34,8 @@ def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_build_index(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Store the postings as a Parquet table, clustered by term for lookups."""
-    build_index(spark, data_dir).repartitionByRange("term").write.mode("overwrite").parquet(path)
+    """Store the postings as a Parquet table, clustered by term for lookups; a common term spans several files."""
+    build_index(spark, data_dir).repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(path)
 
 
 def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
