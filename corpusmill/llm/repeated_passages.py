@@ -15,6 +15,10 @@ equal anchors need to meet:
    themselves meet, and sorting them (``suffix_sort``) shows which windows
    are equal.
 3. The documents lose the bytes that repeated windows cover.
+
+A common phrase would bring the texts around all its occurrences to one task.
+So k-mers that anchor more than ``COMMON`` different texts are found first, and
+each of their windows meets its equals by the hash of the whole window instead.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ LENGTH = 100
 KMER = 24
 #: Bytes hashed at once, and bytes of text for each group of anchors.
 SLICE, GROUP_BYTES = 1 << 20, 8 << 20
+#: Different texts around one k-mer that a task may sort, and anchors that a task looks at together.
+COMMON, TOGETHER = 20_000, 1 << 20
 
 BASE = 0x9E3779B97F4A7C15
 U = np.uint64
@@ -84,8 +90,8 @@ def _least_positions(values: np.ndarray, width: int) -> np.ndarray:
 ANCHOR = np.dtype([("kmer", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("n", "u1"), ("off", "u1")])
 
 
-def _anchors(hashes: Hashes, parts: list[tuple[int, int, bytes]]) -> np.ndarray:
-    """Anchors of ``(doc, offset, bytes)``, hashed as one slice."""
+def _anchors(hashes: Hashes, parts: list[tuple[int, int, bytes]], common: np.ndarray) -> np.ndarray:
+    """Anchors of ``(doc, offset, bytes)``, hashed as one slice. Each window of a ``common`` k-mer has an anchor of its own, with a hash of k-mer and window for the k-mer's."""
     data = np.frombuffer(b"".join(p[2] for p in parts), np.uint8)
     sizes = np.array([len(p[2]) for p in parts])
     begins = np.cumsum(sizes) - sizes
@@ -99,9 +105,17 @@ def _anchors(hashes: Hashes, parts: list[tuple[int, int, bytes]]) -> np.ndarray:
     runs = np.flatnonzero(first & inside)
     bounds = np.append(np.flatnonzero(first | ~inside), len(elected))
     n = bounds[np.searchsorted(bounds, runs, side="right")] - runs
+    # Elected hashes are small ones; scattered again, they spread evenly over the groups.
+    kmer = _mix(kmers[elected[runs]])
+    alone = np.isin(kmer, common)
+    if alone.any():
+        times = np.where(alone, n, 1)
+        runs = np.repeat(runs, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        kmer, n, alone = np.repeat(kmer, times), np.repeat(np.where(alone, 1, n), times), np.repeat(alone, times)
     out = np.zeros(len(runs), ANCHOR)
-    out["kmer"], out["n"], out["off"] = kmers[elected[runs]], n, elected[runs] - runs
+    out["kmer"], out["n"], out["off"] = kmer, n, elected[runs] - runs
     out["text"] = hashes.of(runs, runs + n - 1 + LENGTH) + (n * 256 + elected[runs] - runs).astype(np.uint64)
+    out["kmer"][alone] = _mix(out["kmer"][alone] + out["text"][alone])
     out["doc"] = np.array([p[0] for p in parts])[part[runs]]
     out["at"] = np.array([p[1] for p in parts])[part[runs]] + runs - begins[part[runs]]
     return out
@@ -122,6 +136,19 @@ def _slices(docs: Iterator[tuple[int, bytes]]) -> Iterator[list[tuple[int, int,
         yield parts
 
 
+def _found(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[np.ndarray]:
+    """Anchors of all documents, a bounded number at a time."""
+    hashes, found = Hashes(), []
+    texts = ((d, (t.as_py() or "").encode()) for batch in batches for d, t in zip(batch.column("doc").to_pylist(), batch.column("text")))
+    for parts in _slices(texts):
+        found.append(_anchors(hashes, parts, common))
+        if sum(map(len, found)) >= TOGETHER:
+            yield np.concatenate(found)
+            found = []
+    if found:
+        yield np.concatenate(found)
+
+
 def _settle(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorts anchors by hashes, document and place, in that order; tells the first of each text from later ones."""
     a = a[np.lexsort((a["at"], a["doc"], a["text"], a["kmer"]))]
@@ -141,6 +168,16 @@ def _run(at: np.ndarray, n: np.ndarray) -> np.ndarray:
     return at.astype(np.int64) << 16 | n.astype(np.int64)
 
 
+def _joined_runs(doc: np.ndarray, at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and runs of windows, those that follow each other as one; a run stays below 2 ** 16 windows."""
+    order = np.lexsort((at, doc))
+    doc, at, end = doc[order], at[order], at[order] + n[order]
+    first = np.ones(len(at), bool)
+    first[1:] = (doc[1:] != doc[:-1]) | (at[1:] != end[:-1]) | (at[1:] >> 15 != at[:-1] >> 15)
+    last = np.append(first[1:], True)[: len(at)]
+    return doc[first], _run(at[first], end[last] - at[first])
+
+
 MARKS = "doc long, repeated array<long>, edges array<long>"
 
 
@@ -158,15 +195,32 @@ def _group(kmer: np.ndarray, groups: int) -> np.ndarray:
     return ((kmer >> U(32)) * U(groups) >> U(32)).astype(np.int64)
 
 
-def find_anchors(docs: DataFrame, groups: int) -> DataFrame:
-    """Anchors of each batch of documents, packed by group. Of equal texts in a batch only the first goes on as an anchor, so that a passage in a third of all documents sends little; the others are settled."""
+def common_kmers(docs: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """All k-mers that anchor more than ``COMMON`` different texts, none that anchors less than half as many, and the number of their anchors.
+
+    ``size`` is the number of bytes in ``docs``. Each part of the documents
+    names the k-mers that reach its share of half the limit there, so what stays
+    unnamed of any k-mer is less than that half.
+    """
+    half = COMMON / 2
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for a in _found(batches, np.zeros(0, np.uint64)):
+            _, first = np.unique(_mix(a["kmer"]) + a["text"], return_index=True)
+            kmers, counts = np.unique(a["kmer"][first], return_counts=True)
+            often = counts >= half * a["n"].sum(dtype=np.int64) / size
+            yield pa.RecordBatch.from_arrays([pa.array(kmers[often].view(np.int64)), pa.array(counts[often], pa.int64())], ["kmer", "n"])
+
+    rows = docs.mapInArrow(tally, "kmer long, n long").groupBy("kmer").agg(F.sum("n").alias("n")).where(F.col("n") > half).collect()
+    return np.array([r.kmer for r in rows], np.int64).view(np.uint64), sum(r.n for r in rows)
+
+
+def find_anchors(docs: DataFrame, groups: int, common: np.ndarray) -> DataFrame:
+    """Anchors of the documents, packed by group. Of equal texts that a task looks at together only the first goes on as an anchor, so that a passage in a third of all documents sends little; the others are settled."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
-        for batch in batches:
-            texts = ((d, (t.as_py() or "").encode()) for d, t in zip(batch.column("doc").to_pylist(), batch.column("text")))
-            found = [_anchors(hashes, parts) for parts in _slices(texts)]
-            a, first = _settle(np.concatenate([np.zeros(0, ANCHOR), *found]))
+        for found in _found(batches, common):
+            a, first = _settle(found)
             leader = a[np.maximum.accumulate(np.where(first, np.arange(len(a)), 0))] if len(a) else a
             later = ~first & ((a["doc"] != leader["doc"]) | (a["at"] != leader["at"]))
             settled, a = a[later], a[first]
@@ -174,7 +228,8 @@ def find_anchors(docs: DataFrame, groups: int) -> DataFrame:
             own, starts = np.unique(to, return_index=True)
             rows = [(int(g), p.tobytes(), None, None) for g, p in zip(own, np.split(a, starts[1:]))]
             if len(settled):
-                rows.append((int(settled["doc"][0] % groups), None, settled["doc"].tobytes(), _run(settled["at"], settled["n"]).tobytes()))
+                doc, runs = _joined_runs(settled["doc"], settled["at"], settled["n"])
+                rows.append((int(doc[0] % groups), None, doc.tobytes(), runs.tobytes()))
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64(), *[pa.binary()] * 3])], ["part", "anchors", "docs", "runs"])
 
@@ -195,7 +250,8 @@ def match_anchors(table: pa.Table) -> pa.Table:
         later = ~first & ((a["doc"] != leader["doc"]) | (a["at"] != leader["at"]))
         kmer = np.cumsum(np.append(True, a["kmer"][1:] != a["kmer"][:-1])) - 1
         edge = first & (np.bincount(kmer, weights=first)[kmer] > 1)
-        doc, runs = np.append(doc, a["doc"][later]), np.append(runs, _run(a["at"], a["n"])[later])
+        own, repeated = _joined_runs(a["doc"][later], a["at"][later], a["n"][later])
+        doc, runs = np.append(doc, own), np.append(runs, repeated)
         a = a[edge]
     return _marks((doc, runs), (a["doc"], a["at"] << 16 | a["n"].astype(np.int64) << 8 | a["off"]))
 
@@ -219,7 +275,7 @@ def cut_edges(marked: DataFrame, groups: int) -> DataFrame:
                     texts.append(data[at : at + n - 1 + LENGTH])
             edges = np.array(rows, EDGE)
             kmers = np.frombuffer(b"".join(t[o : o + KMER] for t, o in zip(texts, edges["off"].tolist())), np.uint8).reshape(-1, KMER)
-            edges["kmer"] = _mix((letters[kmers] * weights).sum(axis=1, dtype=np.uint64))
+            edges["kmer"] = _mix(_mix((letters[kmers] * weights).sum(axis=1, dtype=np.uint64)))
             to = _group(edges["kmer"], groups)
             order = np.argsort(to, kind="stable")
             own, starts = np.unique(to[order], return_index=True)
@@ -316,8 +372,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     named = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc"), "doc_id", "text")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, -(-size // GROUP_BYTES))
-    anchors = find_anchors(named.select("doc", "text"), groups)
+    common, n = common_kmers(named.select("doc", "text"), size)
+    groups = max(1, -(-(size + n * (LENGTH - KMER + 1) * ANCHOR.itemsize) // GROUP_BYTES))
+    anchors = find_anchors(named.select("doc", "text"), groups, common)
     marks = cut_lineage(spark, anchors.groupBy("part").applyInArrow(match_anchors, MARKS))
 
     lists = lambda name: F.flatten(F.collect_list(name)).alias(name)
