@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -70,16 +71,18 @@ class Shingler:
 
 
 def signatures(docs: DataFrame, n: int, bands: int, rows: int, seed: int = 11) -> DataFrame:
-    """``(doc_id, gram_set, bands)``: a digest of each document's n-gram set, and a hash for each band of its MinHash signature."""
+    """``(doc_id, digest, gram_set, bands)``: digests of each document's text and of its n-gram set, and a hash for each band of its MinHash signature."""
     rng = np.random.default_rng(seed)
     salts = rng.integers(1, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle = Shingler(n)
         for batch in batches:
-            keys, signed = [], []
+            digests, keys, signed = [], [], []
             for value in batch.column("text"):
-                grams = shingle(value.as_py() or "")
+                text = value.as_py() or ""
+                grams = shingle(text)
+                digests.append(hashlib.blake2b(text.encode(), digest_size=16).digest())
                 # Sums of two scatterings: equal for equal sets, whatever their order.
                 keys.append(np.array([len(grams), _mix(grams).sum(), _mix(grams ^ salts[0]).sum()], np.uint64).tobytes())
                 if len(grams):
@@ -94,10 +97,11 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int, seed: int = 11) -
                 else:
                     signed.append(np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(signed, pa.list_(pa.int64()))], ["doc_id", "gram_set", "bands"]
+                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(keys, pa.binary()), pa.array(signed, pa.list_(pa.int64()))],
+                ["doc_id", "digest", "gram_set", "bands"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, gram_set binary, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, digest binary, gram_set binary, bands array<long>")
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -140,9 +144,9 @@ def find_near_duplicates(
 
     Two documents are linked when the sets of their n-grams of words have a
     Jaccard similarity of ``threshold`` or more. A class is what links connect,
-    named by its smallest ``doc_id``. ``n_links`` counts the different n-gram
-    sets that a document's own is linked to; documents with equal sets are in
-    one class without a link.
+    named by its smallest ``doc_id``. ``n_links`` counts the different texts that
+    a document is linked to, those with its own n-gram set included; documents
+    with equal texts are in one class without a link.
 
     Sets that share a band are candidates (``recall`` is the chance that a pair
     right at the threshold shares one). What candidates connect is compared in
@@ -157,8 +161,10 @@ def find_near_duplicates(
     docs = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("name"), F.col("doc_id"), "text")
     named = docs.select(F.col("name").alias("doc_id"), "text")
     signed = cut_lineage(spark, signatures(named, n, bands, rows))
-    sets = signed.groupBy("gram_set").agg(F.min(F.struct("doc_id", "bands")).alias("least")).select("gram_set", F.col("least.doc_id").alias("rep"), F.col("least.bands").alias("bands"))
-    sets = cut_lineage(spark, sets)
+    # Copies of one text first, so that a set of many different texts is counted in parts.
+    texts = signed.groupBy("gram_set", "digest").agg(F.min(F.struct("doc_id", "bands")).alias("least"))
+    sets = texts.groupBy("gram_set").agg(F.min("least").alias("least"), F.count("*").alias("texts"))
+    sets = cut_lineage(spark, sets.select("gram_set", F.col("least.doc_id").alias("rep"), F.col("least.bands").alias("bands"), "texts"))
 
     # Each set to the smallest one of every band that it shares: a star instead of all pairs.
     keyed = sets.select("rep", F.explode("bands").alias("band"))
@@ -169,20 +175,23 @@ def find_near_duplicates(
     # Candidates that belong together are dealt into blocks, and every two blocks meet once.
     count = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = candidates.join(count, "component").select("node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    texts = named.join(dealt, named.doc_id == dealt.node).select("node", "component", "blocks", "block", "text")
+    several = sets.where("texts > 1").groupBy(F.col("rep").alias("node")).agg(F.max("texts").alias("texts"))
+    dealt = dealt.join(several, "node", "left").withColumn("texts", F.coalesce("texts", F.lit(1)).cast("long"))
+    texts = named.join(dealt, named.doc_id == dealt.node).select("node", "component", "blocks", "block", "texts", "text")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Shingler(n)
         for batch in batches:
             own = [grams(t.as_py() or "").tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(own, pa.binary())], [*batch.schema.names[:4], "grams"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(own, pa.binary())], [*batch.schema.names[:5], "grams"])
 
     every = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, F.col("block")).alias("low"), F.greatest(b, F.col("block")).alias("high")))
-    meeting = texts.mapInArrow(shingle, "node long, component long, blocks int, block int, grams binary").select("node", "component", "block", "grams", F.explode(every).alias("pair"))
+    meeting = texts.mapInArrow(shingle, "node long, component long, blocks int, block int, texts long, grams binary").select("node", "component", "block", "texts", "grams", F.explode(every).alias("pair"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, block = table.column("node").to_numpy(), table.column("block").to_numpy()
         ids, at = np.unique(ids, return_index=True)  # a repeated row is one document
+        texts = table.column("texts").to_numpy()[at]
         grams = [np.frombuffer(table.column("grams")[int(i)].as_py(), np.uint64) for i in at]
         side = block[at] == block.min()
         sides = [np.flatnonzero(side), np.flatnonzero(~side)]
@@ -193,9 +202,9 @@ def find_near_duplicates(
         if alone:
             np.fill_diagonal(linked, False)
         links = np.zeros(len(ids), np.int64)
-        links[sides[0]] += linked.sum(axis=1)
+        links[sides[0]] += linked @ texts[sides[1]]
         if not alone:
-            links[sides[1]] += linked.sum(axis=0)
+            links[sides[1]] += texts[sides[0]] @ linked
         both = np.concatenate(sides)
         if alone:
             np.fill_diagonal(linked, True)
@@ -209,7 +218,7 @@ def find_near_duplicates(
     classes = connected_components(spark, joined).withColumnRenamed("node", "member")
 
     of_set = (
-        sets.select("gram_set", "rep").join(links, F.col("rep") == F.col("node"), "left").join(classes, F.col("rep") == F.col("member"), "left")
-        .select("gram_set", F.coalesce("component", "rep").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"))
+        sets.select("gram_set", "rep", "texts").join(links, F.col("rep") == F.col("node"), "left").join(classes, F.col("rep") == F.col("member"), "left")
+        .select("gram_set", F.coalesce("component", "rep").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("texts") - 1).cast("long").alias("n_links"))
     )
     return signed.join(of_set, "gram_set").select("doc_id", "class_id", "n_links")

@@ -28,14 +28,15 @@ def expected(texts, threshold=0.8):
     by_set = {}
     for d, s in sets.items():
         by_set.setdefault(s, []).append(d)
-    sizes, links = sorted(by_set, key=len), dict.fromkeys(by_set, 0)
+    different = {s: len({texts[d] or "" for d in own}) for s, own in by_set.items()}
+    sizes, links = sorted(by_set, key=len), {s: n - 1 for s, n in different.items()}
     for i, a in enumerate(sizes):
         for b in sizes[i + 1 :]:
             if a and len(a) < threshold * len(b):
                 break
             if a and len(a & b) >= threshold * len(a | b):
-                links[a] += 1
-                links[b] += 1
+                links[a] += different[b]
+                links[b] += different[a]
                 x, y = find(by_set[a][0]), find(by_set[b][0])
                 root[max(x, y)] = min(x, y)
     for own in by_set.values():
@@ -75,6 +76,13 @@ def test_a_chain_of_copies_in_blocks(spark, monkeypatch, block):
     assert np.mean([got[d] == w for d, w in want.items()]) > 0.95
 
 
+def test_links_between_texts_of_equal_words(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join([*words[:-1], "other"])
+    docs = documents(spark, [text, text, text.upper(), text + "!", near, near + "?", "Ourere ertible.", "Ourere | ertible |", "alone"])
+    assert run(spark, docs) == {0: (0, 4), 1: (0, 4), 2: (0, 4), 3: (0, 4), 4: (0, 4), 5: (0, 4), 6: (6, 1), 7: (6, 1), 8: (8, 0)}
+
+
 def test_bands_and_no_documents(spark):
     bands, rows = choose_bands(0.8, 0.99)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99 and bands * rows <= 128
