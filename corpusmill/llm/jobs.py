@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm import exact_dedup, knn, mixing, near_duplicates, packing, personal_data, repeated_passages, token_counts, toxicity, url_rules
+from corpusmill.llm import exact_dedup, knn, mixing, near_duplicates, packing, personal_data, repeated_passages, token_counts, toxicity, url_rules, warc
 from corpusmill.llm.shipping import ship_library
+from corpusmill.sources.tables import work_folder
 
 #: Host and path that a rule fits, and what it says.
 URL_RULES = [
@@ -80,3 +81,10 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that occur earlier."""
     return repeated_passages.remove_repeated_passages(spark, _table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What web archives of all pages hold for each page, after writing and reading them."""
+    folder = work_folder(spark, "archives")
+    warc.write_archives(spark, _table(spark, data_dir, "pages"), folder)
+    return warc.page_records(warc.read_archives(spark, folder, payloads=False))
