@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from corpusmill.operators import pages as page_ops
 from corpusmill.plans import raw
 from corpusmill.plans import tags as tag_plans
 from corpusmill.sources import api, raw_zone, sinks
+from corpusmill.sources.ledger import REQUEST, Fetch, RequestLedger
 from corpusmill.sources.tables import table_path, work_folder
 
 
@@ -36,7 +37,8 @@ def planned_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_question_pages(spark: SparkSession, data_dir: str, transport, concurrency: int = 8) -> DataFrame:
     """Raw question pages for every planned window of the valid fetch requests."""
-    return api.fetch_pages(question_requests(planned_windows(spark, data_dir)), transport, concurrency)
+    requests = question_requests(planned_windows(spark, data_dir))
+    return api.fetch_pages(requests.withColumn("next_page", F.lit(1)), transport, concurrency)
 
 
 def unfinished_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
@@ -45,31 +47,82 @@ def unfinished_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return requests.join(last.select("kind", "request_key").distinct(), ["kind", "request_key"], "left_anti").select(requests.columns)
 
 
-def replayed_pages(requests: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The good pages of each distinct request, fetched from recorded tries.
+def live(transport, concurrency: int = 8) -> Fetch:
+    """Fetches from the API, with ``concurrency`` requests at a time."""
+    return lambda requests, max_pages: api.fetch_pages(requests, transport, concurrency, max_pages)
 
-    ``requests`` holds ``kind`` and ``request_key``, ``recorded`` the tries in the
-    order of ``response_id``. Runs the same loop as against the live API, without
-    its waits. Each request is one group, which holds its own tries alone.
-    Returns ``kind, request_key, page, fetched_at, payload``.
+
+def recorded(tries: DataFrame, max_tries: int = 6) -> Fetch:
+    """Fetches from the recorded tries of earlier requests, in the order of ``response_id``, without waits.
+
+    Runs the same loop as against the API. A row holds what was recorded of one
+    request for a step's pages alone.
     """
-    asked = ["kind", "request_key"]
-    tries = recorded.select(*asked, "response_id", "page", "payload").join(requests.select(*asked).distinct(), asked)
 
-    def replay(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        by_page = rows.sort_values("response_id").groupby("page")["payload"].apply(list).to_dict()
-        fetched = api.fetch_request(api.RecordedTransport(by_page), "", "", *key, max_tries=None, sleep=lambda seconds: None)
-        return pd.DataFrame([(*key, *r[4:]) for r in fetched if api.is_good_page(r[6])], columns=[*asked, "page", "fetched_at", "payload"])
+    def fetch(requests: DataFrame, max_pages: int) -> DataFrame:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            def fetched(batch: pd.DataFrame) -> Iterator[tuple]:
+                for r in batch.itertuples(index=False):
+                    by_page = {}
+                    for t in r.tries:
+                        by_page.setdefault(t["page"], []).append(t["payload"])
+                    by_page[r.next_page] = by_page.get(r.next_page, [])[r.failed_next :]
+                    yield from api.fetch_request(api.RecordedTransport(by_page), r.user_name, r.tag, r.kind, r.request_key, max_tries, lambda seconds: None, r.next_page, max_pages)
+
+            for batch in batches:
+                yield from api.page_frames(fetched(batch), 100)
+
+        asked = tries.select(*REQUEST, "response_id", "page", "payload").join(requests, REQUEST)
+        asked = asked.where((F.col("page") >= F.col("next_page")) & (F.col("page") < F.col("next_page") + max_pages))
+        by_request = asked.groupBy(*REQUEST, "user_name", "tag", "next_page", "failed_next")
+        return by_request.agg(F.sort_array(F.collect_list(F.struct("response_id", "page", "payload"))).alias("tries")).mapInPandas(run, api.PAGE_SCHEMA)
+
+    return fetch
+
+
+def answers_by_question(pages: DataFrame, owners: DataFrame) -> DataFrame:
+    """A request for the answers to each question in new question pages."""
+    items = page_ops.parse_items(pages.where("kind = 'questions'"), keep=("user_name", "tag", "kind"))
+    return items.select("user_name", "tag", F.lit("answers").alias("kind"), F.col("question_id").cast("string").alias("request_key")).distinct()
+
+
+def answers_in_batches(pages: DataFrame, owners: DataFrame) -> DataFrame:
+    """Requests for the answers to 100 questions at most each, without questions that their owner asked about before."""
+    items = page_ops.parse_items(pages.where("kind = 'questions'"), keep=("user_name", "tag", "kind"))
+    asked = owners.where("kind = 'answers'").select("user_name", "tag", F.explode(F.split("request_key", ";").cast("array<long>")).alias("question_id"))
+    batches = page_ops.answer_request_batches(items.join(asked, ["user_name", "tag", "question_id"], "left_anti"))
+    return batches.select("user_name", "tag", F.lit("answers").alias("kind"), "request_key")
+
 
-    return tries.groupBy(*asked).applyInPandas(replay, "kind string, request_key string, page int, fetched_at timestamp, payload string")
+def replay(spark: SparkSession, data_dir: str, root: str | None = None, kinds: tuple[str, ...] = ("questions", "answers")) -> RequestLedger:
+    """Run the ingest on the valid fetch requests again and again, until the tries of ``api_responses`` give nothing more."""
+    ledger = RequestLedger(spark, root or work_folder(spark, "ingest"), answers_by_question if "answers" in kinds else None)
+    ledger.add(question_requests(planned_windows(spark, data_dir)))
+    fetch = recorded(spark.read.parquet(table_path(data_dir, "api_responses")))
+    while ledger.run(fetch, kinds):
+        pass
+    return ledger
 
 
-def replay_question_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetch of every planned question window, against the recorded tries of ``api_responses``."""
+def replay_question_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The pages of every planned question window, fetched from the recorded tries of ``api_responses``.
+
+    Requests that are not finished are listed in ``unfinished/`` below ``root``.
+    """
+    pages = replay(spark, data_dir, root, kinds=("questions",)).pages()
     windows = tag_plans.plan_fetch_windows(spark, data_dir).select("tag", "window_start", "window_end").distinct()
-    asked = windows.select("*", F.lit("questions").alias("kind"), question_key().alias("request_key"))
-    pages = replayed_pages(asked, spark.read.parquet(table_path(data_dir, "api_responses")))
-    return asked.join(pages, ["kind", "request_key"]).select("tag", "window_start", "window_end", "page", "payload")
+    return windows.withColumn("request_key", question_key()).join(pages.drop("tag"), "request_key").select("tag", "window_start", "window_end", "page", "payload")
+
+
+def replay_answer_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The answer pages of every question that the planned windows find, fetched likewise by question id."""
+    pages = replay(spark, data_dir, root).pages().where("kind = 'answers'")
+    return pages.select(F.col("request_key").cast("long").alias("question_id"), "page", "payload")
+
+
+def scheduled_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How far each request got once all recorded tries are used: ``next_page`` is where a later run goes on."""
+    return replay(spark, data_dir, root).state().select(*REQUEST, "pages", "failed_tries", "next_page")
 
 
 def ingest_and_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -82,54 +135,24 @@ def ingest_and_clean(spark: SparkSession, data_dir: str, root: str | None = None
     ``raw.run_clean_raw_zone`` needs no fetch.
     """
     root = (root or work_folder(spark, "ingest-and-clean")).rstrip("/")
-    staging = f"{root}/_staging/ingest-{uuid.uuid4().hex[:12]}"
-    recorded = spark.read.parquet(table_path(data_dir, "api_responses"))
-
-    def land(requests: DataFrame, kind: str) -> DataFrame:
-        pages = requests.join(replayed_pages(requests, recorded), ["kind", "request_key"])
-        landed = sinks.materialize(spark, _with_ids(pages), f"{staging}/{kind}")
-        raw_zone.store_pages(landed, root)
-        return landed
-
-    asked = question_requests(planned_windows(spark, data_dir))
-    questions = land(asked, "questions")
-    items = page_ops.parse_items(questions).select("user_name", "tag", F.col("question_id").cast("string").alias("request_key")).distinct()
-    asked_next = items.withColumn("kind", F.lit("answers"))
-    pages = questions.unionByName(land(asked_next, "answers"))
-    unfinished_requests(asked.unionByName(asked_next), pages).write.mode("append").parquet(f"{root}/unfinished")
-    sinks.remove_own_folder(spark, staging)
+    replay(spark, data_dir, root)
     return sinks.read_owned_documents(spark, root, raw.run_clean_raw_zone(spark, root))
 
 
-def answer_requests(question_pages: DataFrame) -> DataFrame:
-    """Answer requests for the question ids in stored question pages, 100 ids at most each."""
-    items = page_ops.parse_items(question_pages.withColumn("page_id", F.lit(None).cast("bigint")))
-    batches = page_ops.answer_request_batches(items.where(F.col("kind") == "questions"))
-    return batches.select("user_name", "tag", F.lit("answers").alias("kind"), "request_key")
-
+def ingest(spark: SparkSession, requests: DataFrame, root: str, transport, concurrency: int = 8) -> RequestLedger:
+    """Fetch ``requests(user_name, tag, kind, request_key)`` and the answers to the questions found, and land all pages.
 
-def fetch_answer_pages(question_pages: DataFrame, transport, concurrency: int = 8) -> DataFrame:
-    """Raw answer pages for the questions of stored question pages."""
-    return api.fetch_pages(answer_requests(question_pages), transport, concurrency)
+    A later call with the same ``root`` goes on where this one stopped and
+    fetches no stored page again. What is left is listed in ``unfinished/``.
+    """
+    ledger = RequestLedger(spark, root, answers_in_batches)
+    ledger.recover()
+    ledger.add(requests)
+    ledger.run(live(transport, concurrency))
+    return ledger
 
 
 def ingest_tags(spark: SparkSession, data_dir: str, root: str, transport, concurrency: int = 8) -> DataFrame:
-    """Fetch and land questions, then their answers; returns the pages landed by this run.
-
-    Each fetch is written to a staging folder once and stored from there, so
-    no API call is repeated by a second evaluation of a lazy plan; answer
-    requests are built from the question pages as landed.
-    """
-    run = uuid.uuid4().hex[:12]
-    staging = f"{root.rstrip('/')}/_staging/ingest-{run}"
-    questions = sinks.materialize(spark, _with_ids(fetch_question_pages(spark, data_dir, transport, concurrency)), f"{staging}/questions")
-    raw_zone.store_pages(questions, root)
-    answers = sinks.materialize(spark, _with_ids(fetch_answer_pages(questions, transport, concurrency)), f"{staging}/answers")
-    raw_zone.store_pages(answers, root)
-    return questions.unionByName(answers)
-
-
-def _with_ids(pages: DataFrame) -> DataFrame:
-    """Stored pages get a unique id from a hash of what identifies the response."""
-    ident = F.xxhash64("user_name", "tag", "kind", "request_key", "page", "fetched_at", "payload")
-    return pages.withColumn("page_id", ident)
+    """Ingest every planned window of the valid fetch requests; returns all pages landed so far."""
+    ingest(spark, question_requests(planned_windows(spark, data_dir)), root, transport, concurrency)
+    return raw_zone.read_pages(spark, root)

@@ -17,6 +17,8 @@ network.
 from __future__ import annotations
 
 import gzip
+import http.client
+import itertools
 import json
 import sys
 import time
@@ -45,6 +47,10 @@ PAGE_SCHEMA = T.StructType(
         T.StructField("page", T.IntegerType()),
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("payload", T.StringType()),
+        # Tries without success before this response, itself included if it is none.
+        T.StructField("failed_tries", T.IntegerType()),
+        # Whether the API has more pages; null if the response is no page.
+        T.StructField("more", T.BooleanType()),
     ]
 )
 
@@ -125,37 +131,46 @@ def is_good_page(payload: str) -> bool:
 
 
 def fetch_request(transport, user: str, tag: str, kind: str, request_key: str, max_tries: int | None = 6,
-                  sleep=time.sleep) -> Iterator[tuple]:
-    """All pages of one request, following ``has_more`` to its end; yields rows of ``PAGE_SCHEMA``.
-
-    Any response without items (throttling, a server error, a truncated text)
-    is tried again, after the time that the API asks for or a doubling wait. A
-    page that still fails is yielded as received and ends the request, which
-    ``plans.ingest.unfinished_requests`` then lists. Without ``max_tries`` a
-    page is tried until the transport returns nothing.
+                  sleep=time.sleep, first_page: int = 1, max_pages: int | None = None) -> Iterator[tuple]:
+    """The pages of one request, following ``has_more`` to its end; yields rows of ``PAGE_SCHEMA``.
+
+    Any response without items (throttling, a server error, a truncated text) and
+    any network error is tried again, after the time that the API asks for or a
+    doubling wait. A page that still fails is yielded as received and ends the
+    request, to be resumed with ``first_page``. Without ``max_tries`` a page is
+    tried until the transport returns nothing. ``max_pages`` stops earlier.
     """
-    page, more = 1, True
-    while more:
+    page, more = first_page, True
+    while more and (max_pages is None or page < first_page + max_pages):
         doc, payload, tries = None, None, 0
         while not _good(doc) and (max_tries is None or tries < max_tries):
             if tries:
                 sleep(float((doc or {}).get("backoff") or 2.0**tries))
-            response = transport.get(kind, tag, request_key, page)
+            try:
+                response = transport.get(kind, tag, request_key, page)
+            except (OSError, http.client.HTTPException):  # refused, timed out or broken off: nothing arrived
+                response = 0, ""
             if response is None:
                 break
             tries, payload = tries + 1, response[1]
             doc = _envelope(payload)
         if payload is None:
             return
-        yield (user, tag, kind, request_key, page, datetime.now(timezone.utc).replace(tzinfo=None), payload)
-        more = _good(doc) and bool(doc.get("has_more"))
+        more = doc.get("has_more") is True if _good(doc) else None
+        yield (user, tag, kind, request_key, page, datetime.now(timezone.utc).replace(tzinfo=None), payload, tries - _good(doc), more)
         if more and doc.get("backoff"):
             sleep(float(doc["backoff"]))
         page += 1
 
 
-def fetch_pages(requests: DataFrame, transport, concurrency: int = 8) -> DataFrame:
-    """Raw pages for every row of ``requests(user_name, tag, kind, request_key)``.
+def page_frames(rows: Iterator[tuple], size: int) -> Iterator[pd.DataFrame]:
+    """Rows of ``PAGE_SCHEMA`` in frames of ``size`` rows."""
+    while some := list(itertools.islice(rows, size)):
+        yield pd.DataFrame(some, columns=[f.name for f in PAGE_SCHEMA.fields]).astype({"more": "boolean"})
+
+
+def fetch_pages(requests: DataFrame, transport, concurrency: int = 8, max_pages: int | None = None) -> DataFrame:
+    """Raw pages for every row of ``requests(user_name, tag, kind, request_key, next_page)``, from ``next_page`` on.
 
     ``concurrency`` partitions run at once at most; turn speculation off for
     these jobs, as a speculative copy would spend quota twice. Pages leave the
@@ -165,8 +180,7 @@ def fetch_pages(requests: DataFrame, transport, concurrency: int = 8) -> DataFra
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples(index=False):
-                for row in fetch_request(transport, r.user_name, r.tag, r.kind, r.request_key):
-                    yield pd.DataFrame([row], columns=[f.name for f in PAGE_SCHEMA.fields])
+                yield from page_frames(fetch_request(transport, r.user_name, r.tag, r.kind, r.request_key, first_page=r.next_page, max_pages=max_pages), 1)
 
-    spread = requests.select("user_name", "tag", "kind", "request_key").repartition(concurrency, "request_key")
+    spread = requests.select("user_name", "tag", "kind", "request_key", "next_page").repartition(concurrency, "request_key")
     return spread.mapInPandas(run, PAGE_SCHEMA)
