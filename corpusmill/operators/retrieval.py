@@ -6,9 +6,10 @@ over the distinct query terms it contains,
 with ``k1 = 1.2`` and ``b = 0.75``. ``N`` and ``avg_len`` cover documents with
 at least one token.
 
-Ranking is a join of query terms to postings on ``term`` and a sum per
-(query, document); nothing is compared pair by pair. Identical query texts
-(the same distinct tokens) are ranked once.
+Ranking joins query terms to postings on ``term`` and adds up per (query,
+document); nothing is compared pair by pair. Bounds on what each term can add
+skip documents that cannot win. Identical query texts (the same distinct tokens)
+are ranked once.
 """
 
 from __future__ import annotations
@@ -17,10 +18,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text
+from corpusmill.sources.tables import stored
 
 K1 = 1.2
 B = 0.75
 
+# Documents per term and rank that are scored first, to learn what the top must reach.
+SEEDS = 4
+# Terms whose bounds add up to this share of that floor find documents; a lower share finds fewer in vain.
+FINDING_SHARE = 0.6
+# Scores within a rounding step of the floor still count.
+MARGIN = 1e-5
+
 
 def corpus_text(docs: DataFrame) -> DataFrame:
     """``(doc_id, text)``: plain-text title and both bodies joined by newlines, nulls skipped."""
@@ -50,14 +59,14 @@ def build_index(corpus: DataFrame) -> DataFrame:
 
 
 def collection_stats(index: DataFrame) -> tuple[int, float]:
-    """``(N, avg_len)`` over documents with a token; two numbers reach the driver."""
-    row = (
-        index.select("doc_id", "doc_len")
-        .dropDuplicates(["doc_id"])
-        .agg(F.count("*").alias("n"), F.avg("doc_len").alias("avg_len"))
-        .first()
-    )
-    return int(row["n"]), float(row["avg_len"] or 0.0)
+    """``(N, avg_len)`` over documents with a token; two numbers reach the driver.
+
+    The term counts of a document add up to its length, so their shares of it
+    count every document once, without bringing its postings together.
+    """
+    row = index.agg(F.sum(F.col("tf") / F.col("doc_len")).alias("n"), F.sum("tf").alias("tokens")).first()
+    n = round(row["n"] or 0)
+    return n, row["tokens"] / n if n else 0.0
 
 
 def query_key(tokens: Column) -> Column:
@@ -65,33 +74,69 @@ def query_key(tokens: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(tokens)), " ")
 
 
+def weighted_postings(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(term, doc_id, part)`` for the postings of ``terms(term)``: what each term adds to a document's score."""
+    n_docs, avg_len = collection_stats(index)
+    wanted = index.join(terms, "term", "left_semi")
+    frequencies = wanted.groupBy("term").agg(F.count("*").alias("df"))
+    idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("doc_len") / F.lit(avg_len))
+    return wanted.join(frequencies, "term").select("term", "doc_id", (idf * F.col("tf") * F.lit(K1 + 1) / (F.col("tf") + norm)).alias("part"))
+
+
+def _add_up(q_terms: DataFrame, pairs: DataFrame, postings: DataFrame) -> DataFrame:
+    """``(q, doc_id, score)``: the parts that the terms ``q_terms(q, term)`` add to the documents of ``pairs(q, doc_id)``."""
+    return pairs.join(q_terms, "q").join(postings, ["term", "doc_id"]).groupBy("q", "doc_id").agg(F.sum("part").alias("score"))
+
+
+def candidates(q_terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    """``(q, doc_id, score)`` for every document that can be among a query's top ``k``, and few others.
+
+    The documents to which a term adds most are scored first; the ``k``-th best
+    of them is a floor that the top ``k`` reach. A term never adds more than its
+    largest part. Terms with the smallest bounds, which together stay well below
+    the floor, therefore find no document of their own: the other terms find
+    the documents, and those that cannot reach the floor even with all bounds of
+    the rest are skipped before they are scored in full.
+    """
+    by_part = Window.partitionBy("term").orderBy(F.desc("part"), F.asc("doc_id"))
+    spark = postings.sparkSession
+    leading = stored(spark, postings.withColumn("at", F.row_number().over(by_part)).where(F.col("at") <= SEEDS * k), "leading")
+    seeds = _add_up(q_terms, q_terms.join(leading, "term").select("q", "doc_id").distinct(), postings)
+    by_score = Window.partitionBy("q").orderBy(F.desc("score"))
+    floors = seeds.withColumn("at", F.row_number().over(by_score)).where(F.col("at") == k).select("q", (F.col("score") - MARGIN).alias("floor"))
+
+    bounds = q_terms.join(leading.where("at = 1").select("term", F.col("part").alias("bound")), "term")
+    rising = Window.partitionBy("q").orderBy("bound", "term")
+    # A query without a floor has fewer than k documents at its terms' heads: all of its terms look for more.
+    judged = bounds.join(floors, "q", "left").withColumn("finds", F.sum("bound").over(rising) >= FINDING_SHARE * F.coalesce("floor", F.lit(0.0)))
+    judged = judged.withColumn("rest", F.sum(F.when(F.col("finds"), 0.0).otherwise(F.col("bound"))).over(Window.partitionBy("q")))
+    judged = stored(spark, judged, "terms")
+    found = judged.where("finds").join(postings, "term").groupBy("q", "doc_id").agg(F.sum("part").alias("found"), F.first("rest").alias("rest"), F.first("floor").alias("floor"))
+    able = found.where(F.col("floor").isNull() | (F.col("found") + F.col("rest") >= F.col("floor"))).select("q", "doc_id", "found")
+    able = stored(spark, able, "able")
+    rest = _add_up(judged.where("not finds").select("q", "term"), able.select("q", "doc_id"), postings)
+    return able.join(rest, ["q", "doc_id"], "left").select("q", "doc_id", (F.col("found") + F.coalesce("score", F.lit(0.0))).alias("score"))
+
+
 def rank(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` documents per ``(query_id, query)`` row: ``query_id, rank, doc_id, score``.
 
     Scores are rounded to 6 decimals before ordering; ties go to the lower
     ``doc_id``. Queries without tokens give no rows.
     """
-    n_docs, avg_len = collection_stats(index)
+    spark = index.sparkSession
     q = queries.select("query_id", text.tokens("query").alias("tokens")).where(F.size("tokens") > 0)
     q = q.withColumn("qkey", query_key(F.col("tokens")))
-    distinct_q = q.select("qkey", "tokens").dropDuplicates(["qkey"])
-    q_terms = distinct_q.select("qkey", F.explode(F.array_distinct("tokens")).alias("term"))
-
-    df = index.groupBy("term").agg(F.count("*").alias("df"))
-    idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weights = df.select("term", idf.alias("idf"))
-    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("doc_len") / F.lit(avg_len))
-    contrib = F.col("idf") * F.col("tf") * F.lit(K1 + 1) / (F.col("tf") + norm)
-
-    scored = (
-        q_terms.join(weights, "term")
-        .join(index, "term")
-        .groupBy("qkey", "doc_id")
-        .agg(F.round(F.sum(contrib), 6).alias("score"))
-    )
-    order = Window.partitionBy("qkey").orderBy(F.desc("score"), F.asc("doc_id"))
+    # A number stands for each distinct query, as long texts would weigh down every later shuffle.
+    distinct = q.select("qkey", F.array_distinct("tokens").alias("terms")).dropDuplicates(["qkey"])
+    numbered = stored(spark, distinct.withColumn("q", F.monotonically_increasing_id()), "queries")
+    q_terms = numbered.select("q", F.explode("terms").alias("term"))
+    postings = stored(spark, weighted_postings(index, q_terms.select("term").distinct()), "postings")
+    scored = candidates(q_terms, postings, k).select("q", "doc_id", F.round("score", 6).alias("score"))
+    order = Window.partitionBy("q").orderBy(F.desc("score"), F.asc("doc_id"))
     top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return q.select("query_id", "qkey").join(top, "qkey").select(
+    return q.select("query_id", "qkey").join(numbered.select("qkey", "q"), "qkey").join(top, "q").select(
         "query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"
     )
 

@@ -11,7 +11,7 @@ from corpusmill.operators import posts as post_ops
 from corpusmill.operators import retrieval, vectors
 from corpusmill.operators.passages import PassageStore
 from corpusmill.plans import clean
-from corpusmill.sources.tables import cut_lineage, landed_after, landed_by, read_table, table_path, work_folder
+from corpusmill.sources.tables import cut_lineage, landed_after, landed_by, read_table, stored, table_path, work_folder
 
 TOP_K = 5
 CHUNK_TOKENS = 200
@@ -44,7 +44,7 @@ def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The BM25 top ``k`` documents for every probe."""
-    index = cut_lineage(spark, build_index(spark, data_dir))
+    index = stored(spark, build_index(spark, data_dir), "index")
     ranked = retrieval.rank(index, _probes(spark, data_dir), k)
     return ranked.select(F.col("query_id").alias("probe_id"), "rank", "doc_id", "score")
 
@@ -56,7 +56,7 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Da
     )
     results = []
     for name, cutoff in [("before", clean.DEFAULT_CUTOFF), ("after", None)]:
-        index = cut_lineage(spark, retrieval.build_index(merged_corpus(spark, data_dir, cutoff)))
+        index = stored(spark, retrieval.build_index(merged_corpus(spark, data_dir, cutoff)), "index")
         ranked = retrieval.rank(index, probes, k)
         hits = ranked.join(
             probes.select("query_id", F.col("target_question_id").alias("doc_id")), ["query_id", "doc_id"]
@@ -78,6 +78,33 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Da
     return results[0].unionByName(results[1])
 
 
+def model_test_set(spark: SparkSession, data_dir: str, path: str | None = None, k: int = TOP_K) -> DataFrame:
+    """What a language model is asked with and without the corpus: each probe, its context and the answer expected.
+
+    The context holds the texts of the ``k`` documents that search ranks first.
+    The set is written to ``path`` with one JSON object per probe, then read back.
+    """
+    path = path or f"{work_folder(spark, 'model-test-set')}/probes"
+    merged = docs_ops.merge_by_question(clean.clean_all_tags(spark, data_dir))
+    plain = merged.select(F.col("question_id").alias("doc_id"), *[text.html_to_text(c).alias(c) for c in ("title", "question_body", "response_body")])
+    docs = stored(spark, plain.select("doc_id", F.concat_ws("\n", "title", "question_body", "response_body").alias("text"), F.col("response_body").alias("answer")), "corpus")
+
+    probes = _probes(spark, data_dir).where(F.size(text.tokens("query")) > 0)
+    ranked = retrieval.rank(stored(spark, retrieval.build_index(docs), "index"), probes, k)
+    found = F.array_sort(F.collect_list(F.struct("rank", "doc_id", "text")))
+    contexts = ranked.join(docs.select("doc_id", "text"), "doc_id").groupBy("query_id").agg(found.alias("found"))
+    answers = docs.select(F.col("doc_id").alias("target_question_id"), F.col("answer").alias("expected_answer"))
+    tests = probes.join(contexts, "query_id", "left").join(answers, "target_question_id", "left").select(
+        F.col("query_id").alias("probe_id"),
+        "query",
+        F.coalesce(F.col("found.doc_id"), F.array().cast("array<bigint>")).alias("context_ids"),
+        F.coalesce(F.array_join("found.text", "\n\n"), F.lit("")).alias("context"),
+        "expected_answer",
+    )
+    tests.write.option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(tests.schema).json(path)
+
+
 def chunk_documents(spark: SparkSession, data_dir: str, size: int = CHUNK_TOKENS) -> DataFrame:
     """Fixed-size token passages of the merged corpus."""
     return retrieval.chunk(merged_corpus(spark, data_dir), size)

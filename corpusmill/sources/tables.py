@@ -80,3 +80,14 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     """
     shared_folder(spark)
     return df.checkpoint(eager=True)
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table below the shared folder and read back.
+
+    Cuts the lineage as ``cut_lineage`` does. It computes the rows once instead of
+    twice and later reads take only the columns they need, but it does not keep the partitions.
+    """
+    folder = work_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from corpusmill.functions import text
+from corpusmill.operators import retrieval
 from corpusmill.plans import clean, corpus
 from tests import brute
 from tests.compare import duck
@@ -65,6 +70,48 @@ def test_search_top_k(spark, data_root, docs):
         assert got[key][0] == want[key][0] and abs(got[key][1] - want[key][1]) < 1e-6, key
 
 
+def test_search_skips_documents_that_cannot_win(spark, data_root):
+    index = corpus.build_index(spark, str(data_root / "sf0.1")).cache()
+    probes = spark.read.parquet(str(data_root / "sf0.1" / "probes.parquet")).where("target_question_id is not null")
+    terms = probes.select(F.xxhash64("query").alias("q"), F.explode(F.array_distinct(text.tokens("query"))).alias("term")).distinct()
+    postings = retrieval.weighted_postings(index, terms.select("term").distinct()).cache()
+    matching = terms.join(postings, "term").groupBy("q", "doc_id").agg(F.sum("part").alias("score")).cache()
+    scored = retrieval.candidates(terms, postings, 5)
+    assert scored.count() < matching.count() / 4
+    best = Window.partitionBy("q").orderBy(F.desc(F.round("score", 6)), "doc_id")
+    top = lambda rows: {(r.q, r.doc_id, r.n) for r in rows.withColumn("n", F.row_number().over(best)).where("n <= 5").collect()}
+    assert top(scored) == top(matching)
+
+
+def test_search_with_few_or_equal_documents(spark):
+    """Fewer documents than ranks, equal scores, words without documents."""
+    texts = {1: "red apple", 2: "red apple", 3: "red pear pear", 4: "", 5: "plum", 6: "red red red plum apple", 7: None}
+    queries = ["red", "apple red", "plum apple pear", "nothing", "", None, "red nothing", "Red RED"]
+    index = retrieval.build_index(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    for k in (1, 2, 5):
+        got = sorted(map(tuple, retrieval.rank(index, spark.createDataFrame(list(enumerate(queries)), "query_id long, query string"), k).collect()))
+        want = [(i, *r) for i, q in enumerate(queries) for r in brute.bm25_rank({d: t or "" for d, t in texts.items()}, q or "", k)]
+        assert [g[:3] for g in got] == [w[:3] for w in want]
+        assert all(abs(g[3] - w[3]) < 2e-6 for g, w in zip(got, want))
+
+
+def test_model_test_set(spark, data_root, docs, tmp_path):
+    data_dir = str(data_root / "sf0.01")
+    got = {r.probe_id: r for r in corpus.model_test_set(spark, data_dir, str(tmp_path / "set")).collect()}
+    probes = pq.read_table(f"{data_dir}/probes.parquet").to_pylist()
+    answers = {}
+    for tag, doc_id, _, _, response in sorted(duck(data_dir, clean.CLEAN_ALL_TAGS_SQL), key=lambda r: r[0]):
+        answers.setdefault(doc_id, None if response is None else brute.html_to_text(response))
+    assert got.keys() == {p["probe_id"] for p in probes if brute.tokens(p["query"] or "")}
+    for p in probes:
+        if p["probe_id"] in got:
+            r, ids = got[p["probe_id"]], [d for _, d, _ in brute.bm25_rank(docs, p["query"])]
+            assert (r.query, r.context_ids, r.context) == (p["query"], ids, "\n\n".join(docs[d] for d in ids))
+            assert r.expected_answer == answers.get(p["target_question_id"])
+    lines = [json.loads(line) for f in (tmp_path / "set").glob("*.json") for line in f.read_text().splitlines()]
+    assert len(lines) == len(got) and all(line["query"] == got[line["probe_id"]].query and "expected_answer" in line for line in lines)
+
+
 def test_evaluate_retrieval(spark, data_root, docs):
     data_dir = str(data_root / "sf0.01")
     probes = [p for p in pq.read_table(str(data_root / "sf0.01" / "probes.parquet")).to_pylist()
