@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.schemas import DOCUMENT_COLUMNS
@@ -140,6 +140,11 @@ def merge_by_question(docs_by_tag: DataFrame) -> DataFrame:
     )
 
 
+def content_digest(*cols: str) -> Column:
+    """A digest of several nullable text columns where two nulls are equal."""
+    return F.sha2(F.to_json(F.array(*[F.struct(F.col(c).alias("v")) for c in cols])), 256)
+
+
 def render_json(docs: DataFrame) -> DataFrame:
     """``(question_id, json)`` with every key present, nulls written as JSON null."""
     body = F.to_json(F.struct(*DOCUMENT_COLUMNS), {"ignoreNullFields": "false"})

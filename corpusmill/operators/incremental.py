@@ -137,9 +137,12 @@ class DocumentStore:
         docs = self._read("documents", DOCUMENTS).where(F.col("question_id").isNotNull())
         return docs.select("tag", "question_id", "title", "question_body", "response_body")
 
-    def apply(self, questions: DataFrame, answers: DataFrame) -> None:
-        """Merge newly landed question and answer rows (table columns)."""
-        batch = f"b{uuid.uuid4().hex[:12]}"
+    def apply(self, questions: DataFrame, answers: DataFrame, batch: str | None = None) -> None:
+        """Merge newly landed question and answer rows (table columns).
+
+        A batch that has a name is stored once, however often it is applied.
+        """
+        batch = batch or f"b{uuid.uuid4().hex[:12]}"
         new_q = sinks.materialize(
             self.spark,
             questions.where(F.col("question_id").isNotNull()).select(*QUESTION_STATE.names),
@@ -160,7 +163,8 @@ class DocumentStore:
             .distinct()
         )
         keys = all_q.select("tag", "question_id")
-        touched_folder = f"{self.root}/_staging/touched-{batch}"
+        attempt = uuid.uuid4().hex[:12]
+        touched_folder = f"{self.root}/_staging/touched-{attempt}"
         touched = sinks.materialize(
             self.spark,
             new_q.select("tag", "question_id").unionByName(keys.join(answered, "question_id", "left_semi")).distinct(),
@@ -182,7 +186,7 @@ class DocumentStore:
         markers = tags.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in DOCUMENTS if f.name != "tag"], "tag")
         rows = kept.select(*DOCUMENTS.names).unionByName(fresh.select(*DOCUMENTS.names)).unionByName(markers)
         # A partition cannot be read and overwritten by the same job.
-        documents_folder = f"{self.root}/_staging/documents-{batch}"
+        documents_folder = f"{self.root}/_staging/documents-{attempt}"
         ready = sinks.materialize(self.spark, rows, documents_folder)
         sinks.overwrite_partitions(ready, f"{self.root}/documents", ["tag"])
         for folder in (touched_folder, documents_folder):

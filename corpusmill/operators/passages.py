@@ -1,72 +1,27 @@
-"""A stored table of passages that is refreshed document by document.
-
-The store only appends. ``passages/`` holds the passages written for a document
-by one refresh, ``documents/`` one row per document and refresh with a digest of
-its tokens, null once it left the corpus. A document's newest row says which of
-its passages count, so those of unchanged documents are never rewritten, and a
-refresh that stopped before its ``documents`` rows were written left nothing
-that a reader sees.
-"""
+"""A stored table of passages that is refreshed document by document."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.operators import retrieval
-from corpusmill.sources import sinks
-from corpusmill.sources.tables import cut_lineage
-
-DOCUMENTS = "doc_id long, number long, run string, digest string"
-PASSAGES = "doc_id long, run string, chunk_index int, n_tokens int, text string"
+from corpusmill.operators.item_store import ItemStore
 
 
-class PassageStore:
-    """Passages of ``size`` tokens below ``root``."""
+class PassageStore(ItemStore):
+    """Passages of ``size`` tokens below ``root``. The passages of a document are one item."""
 
     def __init__(self, spark: SparkSession, root: str, size: int = 200):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.size = size
-
-    def _table(self, name: str, schema: str) -> DataFrame:
-        path = f"{self.root}/{name}"
-        if not sinks.path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _newest(self) -> DataFrame:
-        """The newest row of each document that is still in the corpus."""
-        newest = F.max(F.struct("number", "run", "digest")).alias("newest")
-        rows = self._table("documents", DOCUMENTS).groupBy("doc_id").agg(newest).select("doc_id", "newest.*")
-        return rows.where(F.col("digest").isNotNull())
-
-    def refresh(self, corpus: DataFrame, scope: DataFrame | None = None) -> str:
-        """Bring the passages of ``corpus(doc_id, text)`` up to date; returns the name of this run.
+        super().__init__(spark, root, "doc_id long", "chunk_index int, n_tokens int, text string")
+        self.passage_tokens = size
 
-        With ``scope(doc_id)``, ``corpus`` holds the documents of that scope alone
-        and the others stay. A document counts as changed when its tokens did.
-        Nothing is written when nothing changed.
-        """
-        run = uuid.uuid4().hex
-        stored = self._newest()
-        number = (self._table("documents", DOCUMENTS).agg(F.max("number")).first()[0] or 0) + 1
-        if scope is not None:
-            stored = stored.join(scope.select("doc_id"), "doc_id", "left_semi")
-        current = retrieval.tokenized(corpus).select("doc_id", F.array_join("tokens", " ").alias("text"))
-        current = current.withColumn("now", F.sha2("text", 256))
-        both = current.join(stored.select("doc_id", "digest"), "doc_id", "full_outer")
-        changed = cut_lineage(self.spark, both.where(~F.col("now").eqNullSafe(F.col("digest"))).select("doc_id", "text", "now"))
-        if not changed.isEmpty():
-            passages = retrieval.chunk(changed.where("text is not null"), self.size)
-            passages.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{self.root}/passages")
-            rows = changed.select("doc_id", F.lit(number).cast("long").alias("number"), F.lit(run).alias("run"), F.col("now").alias("digest"))
-            rows.write.mode("append").parquet(f"{self.root}/documents")
-        return run
+    def refresh(self, corpus: DataFrame, scope: DataFrame | None = None, until: str | None = None) -> str:
+        """Bring the passages of ``corpus(doc_id, text)`` up to date. A document counts as changed when its tokens did."""
+        texts = retrieval.tokenized(corpus).select("doc_id", F.array_join("tokens", " ").alias("text"))
+        cut = lambda changed: retrieval.chunk(changed, self.passage_tokens, keep=["digest"])
+        return super().refresh(texts.withColumn("digest", F.sha2("text", 256)), scope, cut, until)
 
     def passages(self, run: str | None = None) -> DataFrame:
         """``doc_id, chunk_index, n_tokens, text``, and whether ``run`` wrote the passage (``refreshed``)."""
-        live = self._table("passages", PASSAGES).join(self._newest().select("doc_id", "run"), ["doc_id", "run"])
-        return live.select("doc_id", "chunk_index", "n_tokens", "text", F.col("run").eqNullSafe(F.lit(run)).alias("refreshed"))
+        return self.items(run)

@@ -14,6 +14,8 @@ are ranked once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,18 +143,16 @@ def rank(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def chunk(corpus: DataFrame, size: int = 200) -> DataFrame:
-    """Fixed-size token passages ``(doc_id, chunk_index, n_tokens, text)`` without overlap."""
-    docs = tokenized(corpus)
-    n = F.size("tokens")
-    starts = F.sequence(F.lit(0), F.floor((n - 1) / F.lit(size)).cast("int"))
-    pieces = docs.select("doc_id", "tokens", F.explode(starts).alias("chunk_index"))
-    part = F.slice("tokens", F.col("chunk_index") * size + 1, F.lit(size))
-    return pieces.select(
-        "doc_id",
-        F.col("chunk_index").cast("int"),
-        F.size(part).cast("int").alias("n_tokens"),
-        F.array_join(part, " ").alias("text"),
+def chunk(corpus: DataFrame, size: int = 200, keep: Sequence[str] = ()) -> DataFrame:
+    """Fixed-size token passages ``(doc_id, chunk_index, n_tokens, text)`` without overlap, with the columns ``keep`` of their document.
+
+    A document's tokens are cut before its rows part, so that no passage carries all of them.
+    """
+    docs = corpus.select("doc_id", *keep, text.tokens("text").alias("tokens")).where(F.size("tokens") > 0)
+    last = F.floor((F.size("tokens") - 1) / F.lit(size)).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("tokens", i * size + 1, F.lit(size)))
+    return docs.select("doc_id", *keep, F.posexplode(parts).alias("chunk_index", "part")).select(
+        "doc_id", *keep, "chunk_index", F.size("part").alias("n_tokens"), F.array_join("part", " ").alias("text")
     )
 
 

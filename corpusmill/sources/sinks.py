@@ -42,18 +42,25 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
 
+def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number and total bytes of the Parquet files directly in a folder."""
+    fs, jpath = _hadoop_fs(spark, path)
+    sizes = [s.getLen() for s in fs.listStatus(jpath) if s.getPath().getName().endswith(".parquet")] if fs.exists(jpath) else []
+    return len(sizes), sum(sizes)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
 def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` to ``folder`` as Parquet and return the stored copy.
+    """Write ``df`` to ``folder`` as Parquet, in place of what an earlier try left there, and return the stored copy.
 
     Later steps read the stored rows instead of recomputing the plan, and the
     copy does not change when the inputs it came from are rewritten.
     """
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("overwrite").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
