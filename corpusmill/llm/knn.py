@@ -17,6 +17,8 @@ from corpusmill.sources.tables import cut_lineage
 PIVOTS = 64
 #: Queries and vectors that meet in one task.
 GROUP_QUERIES, CHUNK_VECTORS = 2_048, 50_000
+#: Distances that a pivot's summary holds at most. With fewer the bounds are looser and still hold.
+CLOSEST = 1_000
 
 
 def scaled_vectors(table: DataFrame, vector: str = "embedding", scale: int = 256) -> DataFrame:
@@ -42,11 +44,12 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.argsort(-scores, axis=1, kind="stable")[:, :k]
 
 
-def plan_groups(pivots: np.ndarray, cells: dict[int, tuple], queries: dict[int, tuple], k: int) -> dict[int, list[int]]:
+def plan_groups(pivots: np.ndarray, cells: dict[int, tuple], queries: dict[int, tuple], needed: int) -> dict[int, list[int]]:
     """Which query groups each data cell must reach; groups are named by their first cell.
 
-    cells: per pivot, distances from it to its k + 1 closest vectors, and to the
-    farthest. queries: per pivot, number, farthest distance and greatest length.
+    cells: per pivot, distances from it to its closest vectors, and to the
+    farthest. queries: per pivot, number, farthest distance and greatest length. ``needed``
+    vectors are sure to hold a query's best ones beside its own rows.
     """
     groups, size = {}, 0
     for c in sorted(queries):  # neighbouring small cells share a group
@@ -61,9 +64,8 @@ def plan_groups(pivots: np.ndarray, cells: dict[int, tuple], queries: dict[int,
             for i in members:
                 _, spread, longest = queries[i]
                 near = lambda c: pivots[i] @ pivots[c] - spread * lengths[c]
-                # The (k + 1)th: a query's own row may be among them.
                 sure = sorted((near(c) - longest * d for c, (close, _) in cells.items() for d in close), reverse=True)
-                sure = sure[k] if len(sure) > k else -np.inf
+                sure = sure[needed - 1] if len(sure) >= needed else -np.inf
                 if pivots[i] @ pivots[j] + spread * lengths[j] + longest * far >= sure - 1e-6 * (1 + abs(sure)):
                     reach[j].append(name)
                     break
@@ -91,11 +93,13 @@ def top_k(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 5)
 
     dealt = cut_lineage(spark, filled.mapInArrow(assign, "vec_id long, x array<double>, asks boolean, cell long, away double, length double"))
     # One row for each pivot: PIVOTS rows at most.
-    closest = dealt.withColumn("n", F.row_number().over(Window.partitionBy("cell").orderBy("away"))).where(F.col("n") <= k + 1)
+    # So many of a query's best rows may be its own, if ids repeat.
+    own = dealt.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 1
+    closest = dealt.withColumn("n", F.row_number().over(Window.partitionBy("cell").orderBy("away"))).where(F.col("n") <= min(k + own, CLOSEST))
     close = {r.cell: r.close for r in closest.groupBy("cell").agg(F.collect_list("away").alias("close")).collect()}
     totals = {r.cell: r for r in dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("far")).collect()}
     asked = {r.cell: (r.n, r.far, r.longest) for r in dealt.where("asks").groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("far"), F.max("length").alias("longest")).collect()}
-    reach = plan_groups(pivots, {c: (close[c], r.far) for c, r in totals.items()}, asked, k)
+    reach = plan_groups(pivots, {c: (close[c], r.far) for c, r in totals.items()}, asked, k + own)
     groups = reach.pop("groups")
     group_of = {c: name for name, members in groups.items() for c in members}
     blocks = {name: max(1, -(-sum(asked[c][0] for c in members) // GROUP_QUERIES)) for name, members in groups.items()}

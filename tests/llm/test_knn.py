@@ -47,3 +47,15 @@ def test_few_vectors(spark):
     check(spark, spark.createDataFrame([(0, [1.0, -1.0], 0), (50, [0.5, 0.0], 1), (3, [-0.001, 0.0], 1)], VECTORS))
     check(spark, spark.createDataFrame([(0, [1.0], 0)], VECTORS))
     check(spark, spark.createDataFrame([], VECTORS))
+
+
+def test_repeated_rows(spark):
+    """Each repeated row is a candidate, and copies of a query don't crowd out its neighbours."""
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(v) for v in rng.normal(0, 2, 3)], 0) for i in range(120)]
+    rows += [r for r in rows if r[0] % 10 == 0 for _ in range(8)] + rows[:7]
+    got = knn.top_k(spark, knn.scaled_vectors(spark.createDataFrame(rows, VECTORS)), F.col("vec_id") % 10 == 0).collect()
+    x = [(i, np.floor(np.array(v) * 256)) for i, v, _ in rows]
+    for q, own in {i: v for i, v in x if i % 10 == 0}.items():
+        best = sorted((-int(own @ v), i) for i, v in x if i != q)[:5]
+        assert sorted((r.rank, r.vec_id, r.score) for r in got if r.query_id == q) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
