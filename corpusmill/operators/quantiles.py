@@ -64,24 +64,17 @@ def exact_percentiles(
         ).alias("b"),
     ).select("_g", "n", "b.*")
 
-    # Rows below each bracket and the rows inside it, in one pass over the values.
-    joined = values.join(brackets, "_g")
-    below = joined.groupBy("_g", "i").agg(F.count_if(F.col("_v") < F.col("lo")).alias("below"))
+    # Equal values are counted before anything is ranked, so that many ties stay one row.
+    counted = values.groupBy("_g", "_v").agg(F.count("*").alias("c"))
+    joined = counted.join(brackets, "_g")
+    below = joined.groupBy("_g", "i").agg(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("c")).otherwise(0)).alias("below"))
     inside = joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    ranked = inside.join(below, ["_g", "i"]).withColumn(
-        "rank", F.col("below") + F.row_number().over(Window.partitionBy("_g", "i").orderBy("_v"))
-    )
-    k1 = F.floor("pos")
-    k2 = F.ceil("pos")
-    hits = ranked.where((F.col("rank") == k1) | (F.col("rank") == k2)).groupBy("_g", "i").agg(
-        F.min_by("_v", "rank").alias("v1"),
-        F.max_by("_v", "rank").alias("v2"),
-        F.min("rank").alias("r1"),
-        F.max("rank").alias("r2"),
-    )
+    ranked = inside.join(below, ["_g", "i"]).withColumn("last", F.col("below") + F.sum("c").over(Window.partitionBy("_g", "i").orderBy("_v")))
+    at = lambda rank: F.max(F.when((F.col("last") - F.col("c") < rank) & (rank <= F.col("last")), F.col("_v")))
+    hits = ranked.groupBy("_g", "i").agg(at(F.floor("pos")).alias("v1"), at(F.ceil("pos")).alias("v2"))
     # Every bracket must yield its ranks; a miss fails loudly instead of giving null.
     picked = brackets.select("_g", "i", "pos").join(hits, ["_g", "i"], "left")
-    ok = (F.col("r1") == F.floor("pos")) & (F.col("r2") == F.ceil("pos"))
+    ok = F.col("v1").isNotNull() & F.col("v2").isNotNull()
     result = picked.select(
         "_g",
         "i",
