@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from corpusmill.sources.tables import cut_lineage, landed_after, landed_by, read
 TOP_K = 5
 CHUNK_TOKENS = 200
 TOP_TERMS = 100
+# Resamples of the probes, and the chances that a Poisson number of mean 1 is at most 0, 1, 2 and so on.
+RESAMPLES = 1_000
+POISSON_LIMITS = [sum(math.exp(-1) / math.factorial(i) for i in range(n + 1)) for n in range(10)]
 # Numbers in a stored passage or query vector, and the share of groups that a search among them visits.
 VECTOR_NUMBERS = 64
 VISITED_SHARE = 0.1
@@ -78,6 +83,40 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Da
     return results[0].unionByName(results[1])
 
 
+def retrieval_change(spark: SparkSession, data_dir: str, k: int = TOP_K, resamples: int = RESAMPLES) -> DataFrame:
+    """How much the rows landed after the cutoff change retrieval, with 95 % intervals.
+
+    Returns ``metric, before, after, difference, low, high`` for the hit rate and
+    the mean reciprocal rank. A paired bootstrap gives the intervals: each resample
+    weighs every probe by a Poisson number, the same before and after, so the
+    chance choice of probes is told from a change of the corpus. Without probes
+    the result is empty.
+    """
+    probes = _probes(spark, data_dir).where(F.col("target_question_id").isNotNull() & (F.size(text.tokens("query")) > 0))
+    scores = probes.select("query_id")
+    for name, cutoff in [("before", clean.DEFAULT_CUTOFF), ("after", None)]:
+        index = stored(spark, retrieval.build_index(merged_corpus(spark, data_dir, cutoff)), "index")
+        hits = retrieval.rank(index, probes, k).join(probes.select("query_id", F.col("target_question_id").alias("doc_id")), ["query_id", "doc_id"])
+        scores = scores.join(hits.select("query_id", (1.0 / F.col("rank")).alias(name)), "query_id", "left").fillna(0.0, [name])
+    scores = stored(spark, scores, "scores")
+
+    # Resample 0 weighs every probe once: it is the measurement itself.
+    uniform = (F.xxhash64("query_id", "resample") / F.lit(2.0**64)) + 0.5
+    weight = F.when(F.col("resample") == 0, 1).otherwise(sum((uniform > limit).cast("int") for limit in POISSON_LIMITS))
+    weighted = scores.select("*", F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("resample")).withColumn("w", weight)
+    metrics = {"hit_rate": lambda c: (F.col(c) > 0).cast("double"), "mrr": F.col}
+    sums = weighted.groupBy("resample").agg(
+        F.sum("w").alias("n"), *[F.sum(F.col("w") * of(c)).alias(f"{m}_{c}") for m, of in metrics.items() for c in ("before", "after")]
+    ).where("n > 0")
+    rows = sums.select("resample", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), *[(F.col(f"{m}_{c}") / F.col("n")).alias(c) for c in ("before", "after")]) for m in metrics])))
+    measured = lambda c: F.max(F.when(F.col("resample") == 0, c))
+    bound = lambda p: F.percentile(F.when(F.col("resample") > 0, F.col("after") - F.col("before")), p)
+    return rows.groupBy("metric").agg(
+        measured(F.col("before")).alias("before"), measured(F.col("after")).alias("after"),
+        measured(F.col("after") - F.col("before")).alias("difference"), bound(0.025).alias("low"), bound(0.975).alias("high"),
+    )
+
+
 def model_test_set(spark: SparkSession, data_dir: str, path: str | None = None, k: int = TOP_K) -> DataFrame:
     """What a language model is asked with and without the corpus: each probe, its context and the answer expected.
 

@@ -131,6 +131,20 @@ def test_evaluate_retrieval(spark, data_root, docs):
         assert got[k][:2] == want[k][:2] and abs(got[k][2] - want[k][2]) < 1e-9 and abs(got[k][3] - want[k][3]) < 1e-9
 
 
+def test_retrieval_change(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    got = {r.metric: r for r in corpus.retrieval_change(spark, data_dir).collect()}
+    measured = {r.corpus: r for r in corpus.evaluate_retrieval(spark, data_dir).collect()}
+    assert got.keys() == {"hit_rate", "mrr"}
+    for metric, r in got.items():
+        assert [r.before, r.after] == pytest.approx([measured["before"][metric], measured["after"][metric]])
+        assert r.difference == pytest.approx(r.after - r.before) and r.low <= r.difference <= r.high
+    # The interval of a share of n probes is about four standard errors wide.
+    hits, n = got["hit_rate"], measured["after"].probes
+    moved = abs(hits.difference)
+    assert hits.high - hits.low == pytest.approx(3.92 * (moved * (1 - moved) / n) ** 0.5, rel=0.6, abs=0.02)
+
+
 def test_chunk_documents(spark, data_root, docs):
     want = {}
     for d, t in docs.items():
