@@ -154,6 +154,10 @@ def test_state_after_all_recorded_tries(spark, sf, tmp_path):
     assert got == {k: followed(tries, *k) for k in keys}
     assert {g[2] is None for g in got.values()} == {True, False}
 
+    good = lambda *page: next(p for p in tries[page] if api.is_good_page(p))
+    pages = {(r.kind, r.request_key, r.page): r.payload for r in RequestLedger(spark, str(tmp_path)).pages().collect()}
+    assert pages == {(*k, page): good(*k, page) for k, (n, _, _) in got.items() for page in range(1, n + 1)}
+
 
 def test_submitted_job(spark, tmp_path):
     common = ["--env", "test", "--root", str(tmp_path / "root"), "--user", "ana", "--since", "2025-01-01"]
