@@ -26,7 +26,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     the longer host, then ``block``. Without a rule the verdict is ``default``.
 
     Each distinct URL is expanded into its host's suffixes times its path's
-    prefixes (of the lengths that occur among rules). The expressions meet the
+    prefixes (no longer than rules have them). The expressions meet the
     rules on the first bytes of their digests, and the whole digest confirms.
     Repeated URLs are judged once, so a URL or host that fills a third of the
     pages stays cheap.
@@ -40,14 +40,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.struct(F.length(F.concat("host", "path")), F.length("host"), F.col("verdict") == "block", F.concat("host", "path").alias("rule"), F.col("verdict").alias("verdict")).alias("rank"),
         digest(F.col("host"), F.col("path")).alias("rule_digest"),
         F.length("path").alias("n"),
+        F.size(F.split("host", r"\.")).alias("labels"),
     )
-    # Distinct lengths of rule paths: no more than the longest path has characters.
-    lengths = sorted(r.n for r in rules.select("n").distinct().collect())
+    # Distinct lengths of rule paths and hosts: no more than the longest rule has characters.
+    found = rules.select("n", "labels").distinct().collect()
+    lengths, most_labels = sorted({r.n for r in found}), max((r.labels for r in found), default=0)
 
     host, path = split_url(F.coalesce("url", F.lit("")))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     prefixes = F.transform(
         F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n)
     )
@@ -58,8 +60,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .select("host", "path", digest(F.col("suffix"), F.col("prefix")).alias("digest"))
     )
     short = lambda c: F.substring(c, 1, HASH_PREFIX_BYTES)
-    hits = expressions.join(rules, (short(F.col("digest")) == short(F.col("rule_digest"))) & (F.col("digest") == F.col("rule_digest")))
-    best = hits.groupBy("host", "path").agg(F.max("rank").alias("best"))
+    # Rules with one prefix are one row, so the join sees the prefix alone.
+    by_prefix = rules.groupBy(short(F.col("rule_digest")).alias("short")).agg(F.collect_list(F.struct("rule_digest", "rank")).alias("rules"))
+    hits = expressions.join(by_prefix, short(F.col("digest")) == F.col("short"))
+    confirmed = hits.select("host", "path", F.explode(F.filter("rules", lambda r: r["rule_digest"] == F.col("digest"))).alias("hit"))
+    best = confirmed.groupBy("host", "path").agg(F.max("hit.rank").alias("best"))
     return judged.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )

@@ -40,3 +40,19 @@ def test_without_pages_or_rules(spark):
     pages = spark.createDataFrame([(1, "http://x.com/de/")], "page_id long, url string")
     assert judge_urls(pages.where("false"), rules(spark)).count() == 0
     assert judge_urls(pages, rules(spark, []), default="block").first().verdict == "block"
+
+
+def test_hosts_of_many_labels(spark):
+    """Made-up hosts far longer than any rule's, whose suffixes would add up to gigabytes."""
+    urls = [f"http://{'a.' * 30_000}{end}/de/x" for end in ("example.com", "example.net")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame([("com", "/de/", "block"), ("a.example.com", "/de/", "allow")], "host string, path string, verdict string")
+    got = sorted((r.page_id, r.rule, r.verdict) for r in judge_urls(pages, rules).collect())
+    assert got == [(0, "a.example.com/de/", "allow"), (1, None, "allow")]
+
+
+def test_digests_decide_between_rules_with_one_prefix(spark, monkeypatch):
+    monkeypatch.setattr("corpusmill.llm.url_rules.HASH_PREFIX_BYTES", 0)
+    pages = spark.createDataFrame([(1, "http://x.org/a"), (2, "http://y.com/b"), (3, "http://z.net/")], "page_id long, url string")
+    rules = spark.createDataFrame([("org", "/", "block"), ("com", "/b", "allow"), ("com", "/", "block")], "host string, path string, verdict string")
+    assert sorted((r.page_id, r.rule, r.verdict) for r in judge_urls(pages, rules).collect()) == [(1, "org/", "block"), (2, "com/b", "allow"), (3, None, "allow")]
