@@ -8,15 +8,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusmill.operators.graph import connected_components
 from corpusmill.sources.tables import cut_lineage
 
 WORDS = re.compile(r"\w+")
-#: Documents that one task compares with each other, or with another such block.
+#: Documents that one task compares with each other, or with another such block, and about how many n-grams they have.
 BLOCK = 1_024
+BLOCK_GRAMS = 2_000_000
 
 
 def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
@@ -71,19 +72,20 @@ class Shingler:
 
 
 def signatures(docs: DataFrame, n: int, bands: int, rows: int, seed: int = 11) -> DataFrame:
-    """``(doc_id, digest, gram_set, bands)``: digests of each document's text and of its n-gram set, and a hash for each band of its MinHash signature."""
+    """``(doc_id, digest, gram_set, size, bands)``: digests of each document's text and of its n-gram set, the size of that set, and a hash for each band of its MinHash signature."""
     rng = np.random.default_rng(seed)
     salts = rng.integers(1, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle = Shingler(n)
         for batch in batches:
-            digests, keys, signed = [], [], []
+            digests, keys, sizes, signed = [], [], [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 grams = shingle(text)
                 digests.append(hashlib.blake2b(text.encode(), digest_size=16).digest())
                 # Sums of two scatterings: equal for equal sets, whatever their order.
+                sizes.append(len(grams))
                 keys.append(np.array([len(grams), _mix(grams).sum(), _mix(grams ^ salts[0]).sum()], np.uint64).tobytes())
                 if len(grams):
                     least = np.full(len(salts), np.iinfo(np.uint64).max)
@@ -97,11 +99,11 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int, seed: int = 11) -
                 else:
                     signed.append(np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(keys, pa.binary()), pa.array(signed, pa.list_(pa.int64()))],
-                ["doc_id", "digest", "gram_set", "bands"],
+                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(signed, pa.list_(pa.int64()))],
+                ["doc_id", "digest", "gram_set", "size", "bands"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, digest binary, gram_set binary, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, digest binary, gram_set binary, size long, bands array<long>")
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -137,6 +139,36 @@ def _spanning(linked: np.ndarray) -> np.ndarray:
         rows, columns = new_rows, new_columns
 
 
+def _blocks(candidates: DataFrame) -> DataFrame:
+    """``(component, blocks)``: how many blocks each group of ``candidates(node, component, size)`` fills."""
+    return candidates.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_GRAMS)).cast("int").alias("blocks"))
+
+
+def split_by_rare_grams(spark: SparkSession, texts: DataFrame, threshold: float, n: int) -> DataFrame:
+    """``(node, component)``: groups of ``texts(node, component, text)`` split up so that similar texts stay together.
+
+    Pages made from one template share bands through the template, though none
+    is a copy of another. Two similar sets share at least ``threshold`` of either
+    one, so the rarest n-gram that they share has that many n-grams of each set
+    that are as common or more. Only n-grams ranked so low connect texts here.
+    No similar pair is lost, and texts that nothing connects are left out.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = Shingler(n)
+        for batch in batches:
+            own = [grams(t.as_py() or "").view(np.int64) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(own, pa.list_(pa.int64()))], ["node", "component", "grams"])
+
+    shingled = cut_lineage(spark, texts.select("node", "component", "text").mapInArrow(shingle, "node long, component long, grams array<long>"))
+    held = shingled.select("node", "component", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    shared = held.groupBy("component", "gram").agg(F.count("*").alias("holders"), F.min("node").alias("first")).where("holders > 1")
+    commonest = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("gram"))
+    ranked = held.join(shared, ["component", "gram"]).withColumn("rank", F.row_number().over(commonest))
+    links = ranked.where((F.col("rank") >= F.ceil(F.col("size") * threshold - 1e-3)) & (F.col("node") != F.col("first")))
+    return connected_components(spark, links.select(F.col("node").alias("src"), F.col("first").alias("dst")).distinct())
+
+
 def find_near_duplicates(
     spark: SparkSession, docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.99
 ) -> DataFrame:
@@ -149,9 +181,11 @@ def find_near_duplicates(
     with equal texts are in one class without a link.
 
     Sets that share a band are candidates (``recall`` is the chance that a pair
-    right at the threshold shares one). What candidates connect is compared in
-    full, block by block, so neither a popular band nor a large class gathers in
-    one task, and no pair is ever written.
+    right at the threshold shares one). A group of candidates too large for one
+    block is first split by its rare n-grams, which separates pages that share
+    only a template. What is still connected is compared in full, block by block,
+    so neither a popular band nor a large class gathers in one task, and no pair
+    is ever written.
 
     Words are runs of letters, digits and underscores in lower case. Documents
     with fewer words than ``n`` are one n-gram; those without words are equal.
@@ -162,21 +196,23 @@ def find_near_duplicates(
     named = docs.select(F.col("name").alias("doc_id"), "text")
     signed = cut_lineage(spark, signatures(named, n, bands, rows))
     # Copies of one text first, so that a set of many different texts is counted in parts.
-    texts = signed.groupBy("gram_set", "digest").agg(F.min(F.struct("doc_id", "bands")).alias("least"))
+    texts = signed.groupBy("gram_set", "digest").agg(F.min(F.struct("doc_id", "size", "bands")).alias("least"))
     sets = texts.groupBy("gram_set").agg(F.min("least").alias("least"), F.count("*").alias("texts"))
-    sets = cut_lineage(spark, sets.select("gram_set", F.col("least.doc_id").alias("rep"), F.col("least.bands").alias("bands"), "texts"))
+    sets = cut_lineage(spark, sets.select("gram_set", F.col("least.doc_id").alias("rep"), "least.size", "least.bands", "texts"))
 
     # Each set to the smallest one of every band that it shares: a star instead of all pairs.
     keyed = sets.select("rep", F.explode("bands").alias("band"))
     first = keyed.groupBy("band").agg(F.min("rep").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     stars = keyed.join(first, "band").where("rep <> first").select(F.col("rep").alias("src"), F.col("first").alias("dst")).distinct()
-    candidates = cut_lineage(spark, connected_components(spark, stars))
+    by_rep = sets.groupBy(F.col("rep").alias("node")).agg(F.max("texts").alias("texts"), F.max("size").alias("size"))
+    candidates = cut_lineage(spark, connected_components(spark, stars).join(by_rep, "node"))
+    large = _blocks(candidates).where("blocks > 1").select("component")
+    crowded = candidates.join(large, "component").select("node", "component")
+    rest = split_by_rare_grams(spark, named.join(crowded, named.doc_id == crowded.node), threshold, n).join(by_rep, "node")
+    candidates = cut_lineage(spark, candidates.join(large, "component", "left_anti").unionByName(rest))
 
     # Candidates that belong together are dealt into blocks, and every two blocks meet once.
-    count = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = candidates.join(count, "component").select("node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    several = sets.where("texts > 1").groupBy(F.col("rep").alias("node")).agg(F.max("texts").alias("texts"))
-    dealt = dealt.join(several, "node", "left").withColumn("texts", F.coalesce("texts", F.lit(1)).cast("long"))
+    dealt = candidates.join(_blocks(candidates), "component").select("node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), "texts")
     texts = named.join(dealt, named.doc_id == dealt.node).select("node", "component", "blocks", "block", "texts", "text")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

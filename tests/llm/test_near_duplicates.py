@@ -76,6 +76,33 @@ def test_a_chain_of_copies_in_blocks(spark, monkeypatch, block):
     assert np.mean([got[d] == w for d, w in want.items()]) > 0.95
 
 
+def template_pages(pages, copies):
+    """Made-up pages of which two thirds are one template; the last ``copies`` repeat another page but for a word."""
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(200)]
+    texts = [" ".join([*template, *(f"n{rng.random()}" for _ in range(85))]) for _ in range(pages)]
+    return texts + [t + " more" for t in texts[:copies]]
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    texts = template_pages(400, 30)
+    group = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "node long, component long, text string")
+    split = near_duplicates.split_by_rare_grams(spark, group, 0.8, 5).collect()
+    assert {(r.node, r.component) for r in split} == {(i + k, i) for i in range(30) for k in (0, 400)}
+
+
+def test_copies_among_pages_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    texts = template_pages(150, 40)
+    assert run(spark, documents(spark, texts)) == expected(dict(enumerate(texts)))
+
+
+def test_long_texts_fill_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", 300)
+    texts = [" ".join(f"w{i}" for i in range(n)) for n in (200, 201, 220, 240, 900)]
+    assert run(spark, documents(spark, texts)) == expected(dict(enumerate(texts)))
+
+
 def test_links_between_texts_of_equal_words(spark):
     words = [f"w{i}" for i in range(60)]
     text, near = " ".join(words), " ".join([*words[:-1], "other"])
