@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from corpusmill.sources.tables import cut_lineage
 
+#: Nodes that hold more than one in this many edges are hubs, so there are never more hubs than this.
+HUBS = 10_000
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every edge, without self loops or repeats."""
@@ -23,17 +26,30 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
     return _undirected(pairs.select(F.col("x").alias("src"), F.col("y").alias("dst")))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _with_least(e: DataFrame, least: DataFrame, hub_degree: float) -> DataFrame:
+    """Edges with the column ``m`` that ``least(a, m, degree)`` has for their node ``a``.
+
+    The few hubs are sent to every task, so their edges stay where they are. Only
+    the other edges are shuffled to their nodes.
+    """
+    hubs = least.where(F.col("degree") > hub_degree).select("a", "m")
+    others = least.where(F.col("degree") <= hub_degree).select("a", "m")
+    of_hubs = e.join(F.broadcast(hubs), "a")
+    of_others = e.join(F.broadcast(hubs.select("a")), "a", "left_anti").join(others, "a")
+    return of_hubs.unionByName(of_others)
+
+
+def _large_star(e: DataFrame, hub_degree: float) -> DataFrame:
     """Link every larger neighbor of a node to the smallest node of its neighborhood."""
-    mins = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return _symmetric(e.where(F.col("b") > F.col("a")).join(mins, "a").select(F.col("b").alias("x"), F.col("m").alias("y")))
+    mins = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("degree"))
+    return _symmetric(_with_least(e.where(F.col("b") > F.col("a")), mins, hub_degree).select(F.col("b").alias("x"), F.col("m").alias("y")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, hub_degree: float) -> DataFrame:
     """Link a node and its smaller neighbors to the smallest of them."""
     low = e.where(F.col("b") < F.col("a"))
-    mins = low.groupBy("a").agg(F.min("b").alias("m"))
-    linked = low.join(mins, "a").select(F.col("b").alias("x"), F.col("m").alias("y"))
+    mins = low.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("degree"))
+    linked = _with_least(low, mins, hub_degree).select(F.col("b").alias("x"), F.col("m").alias("y"))
     own = mins.select(F.col("a").alias("x"), F.col("m").alias("y"))
     return _symmetric(linked.unionByName(own))
 
@@ -44,12 +60,13 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     Alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), which reach
     a forest of stars centered on each component's smallest node in a
-    logarithmic number of rounds. A high-degree node is handled by partial
-    aggregation (its minimum) and a join, never by gathering its neighbors.
+    logarithmic number of rounds. The neighbors of a high-degree node are never
+    gathered: its minimum is aggregated in parts and sent to where its edges are.
     """
     e = cut_lineage(spark, _undirected(edges))
+    hub_degree = e.count() / HUBS  # no step adds edges, so this bounds the hubs of every round
     for _ in range(max_rounds):
-        nxt = cut_lineage(spark, _small_star(_large_star(e)))
+        nxt = cut_lineage(spark, _small_star(_large_star(e, hub_degree), hub_degree))
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from corpusmill.plans import dedup, links, sql
 from tests import brute
@@ -69,9 +70,11 @@ def test_linked_question_components(spark, data_root):
     assert got == want
 
 
-def test_components_of_long_chain(spark):
+@pytest.mark.parametrize("hubs", [10_000, 20, 1])
+def test_components_of_long_chain(spark, monkeypatch, hubs):
     from corpusmill.operators import graph
 
+    monkeypatch.setattr(graph, "HUBS", hubs)
     # A made-up path graph plus a star, to exercise many rounds.
     edges = [(i, i + 1) for i in range(200)] + [(1000, 1000 + j) for j in range(1, 30)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
@@ -79,6 +82,19 @@ def test_components_of_long_chain(spark):
     assert got == {x: c for x, (c, _) in components(edges).items()}
 
 
+def test_edges_of_hubs_are_not_shuffled_to_them(spark):
+    from corpusmill.operators import graph
+
+    # A made-up star of 5,000 nodes among pairs: only the pairs go through the shuffled join.
+    edges = spark.range(1, 5001).selectExpr("0L a", "id b").unionByName(spark.range(10_000, 20_000, 2).selectExpr("id a", "id + 1 b"))
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("degree"))
+    joined = graph._with_least(edges, least, 100)
+    assert joined.count() == 10_000 and joined.where("a = 0").select("m").distinct().collect() == [(1,)]
+    joins = [line for line in joined._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert [("strategy=broadcast" in j) for j in joins if "Inner" in j] == [True, False]
+    assert all("strategy=broadcast" in j for j in joins if "LeftAnti" in j)
+
+
 def test_question_link_rank(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     edges = list(brute_links(data_dir))
