@@ -18,14 +18,19 @@ HUBS = 10_000
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every edge, without self loops or repeats."""
-    e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")), F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))
+    return edges.where(F.col("src") != F.col("dst")).select(F.inline(both)).distinct()
 
 
 def _symmetric(pairs: DataFrame) -> DataFrame:
     return _undirected(pairs.select(F.col("x").alias("src"), F.col("y").alias("dst")))
 
 
+def _fingerprint(e: DataFrame) -> tuple[int, ...]:
+    """Number of distinct edges, and two hashes that change with any of them."""
+    return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("a", "b", F.lit(1)))).first())
+
+
 def _with_least(e: DataFrame, least: DataFrame, hub_degree: float) -> DataFrame:
     """Edges with the column ``m`` that ``least(a, m, degree)`` has for their node ``a``.
 
@@ -64,13 +69,15 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     gathered: its minimum is aggregated in parts and sent to where its edges are.
     """
     e = cut_lineage(spark, _undirected(edges))
-    hub_degree = e.count() / HUBS  # no step adds edges, so this bounds the hubs of every round
+    before = _fingerprint(e)
+    hub_degree = before[0] / HUBS  # no step adds edges, so this bounds the hubs of every round
     for _ in range(max_rounds):
-        nxt = cut_lineage(spark, _small_star(_large_star(e, hub_degree), hub_degree))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = cut_lineage(spark, _large_star(e, hub_degree))
+        e = cut_lineage(spark, _small_star(e, hub_degree))
+        after = _fingerprint(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     centers = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component"))
