@@ -6,16 +6,18 @@ over the distinct query terms it contains,
 with ``k1 = 1.2`` and ``b = 0.75``. ``N`` and ``avg_len`` cover documents with
 at least one token.
 
-Ranking joins query terms to postings on ``term`` and adds up per (query,
-document); nothing is compared pair by pair. Bounds on what each term can add
-skip documents that cannot win. Identical query texts (the same distinct tokens)
-are ranked once.
+For ranking, the documents are dealt into shares. A task adds up what the terms
+of each query bring to the documents of one share and hands on only the best of
+them, so what is written grows with the ranks and not with the matching
+documents. Identical query texts (the same distinct tokens) are ranked once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ from corpusmill.sources.tables import stored
 K1 = 1.2
 B = 0.75
 
-# Documents per term and rank that are scored first, to learn what the top must reach.
-SEEDS = 4
-# Terms whose bounds add up to this share of that floor find documents; a lower share finds fewer in vain.
-FINDING_SHARE = 0.6
+# Postings and queries that meet in one task.
+SHARE_POSTINGS, BLOCK_QUERIES = 4_000_000, 100_000
+# Parts of a share whose best documents tell what the top must reach.
+LANES = 64
 # Scores within a rounding step of the floor still count.
 MARGIN = 1e-5
 
@@ -52,9 +54,9 @@ def build_index(corpus: DataFrame) -> DataFrame:
     When ``corpus`` is hash partitioned by ``doc_id`` (as merged documents
     are), the per-document term count runs without a shuffle.
     """
-    # No filter for empty documents, which have no terms: it would split every text twice.
+    # Documents without terms leave only after the split: a filter before it, which a plain explode implies, would split every text twice.
     docs = corpus.select("doc_id", text.tokens("text").alias("tokens")).select("*", F.size("tokens").alias("doc_len"))
-    terms = docs.select("doc_id", "doc_len", F.explode("tokens").alias("term"))
+    terms = docs.select("doc_id", "doc_len", F.explode_outer("tokens").alias("term")).where("term is not null")
     return terms.groupBy("doc_id", "term").agg(
         F.count("*").cast("int").alias("tf"), F.first("doc_len").cast("int").alias("doc_len")
     ).select("term", "doc_id", "tf", "doc_len")
@@ -79,46 +81,65 @@ def query_key(tokens: Column) -> Column:
 def weighted_postings(index: DataFrame, terms: DataFrame) -> DataFrame:
     """``(term, doc_id, part)`` for the postings of ``terms(term)``: what each term adds to a document's score."""
     n_docs, avg_len = collection_stats(index)
-    wanted = index.join(terms, "term", "left_semi")
-    frequencies = wanted.groupBy("term").agg(F.count("*").alias("df"))
+    # Stored, so that Spark knows how few terms there are and leaves the postings where they are.
+    frequencies = stored(index.sparkSession, index.groupBy("term").agg(F.count("*").alias("df")).join(terms, "term", "left_semi"), "frequencies")
     idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("doc_len") / F.lit(avg_len))
-    return wanted.join(frequencies, "term").select("term", "doc_id", (idf * F.col("tf") * F.lit(K1 + 1) / (F.col("tf") + norm)).alias("part"))
-
-
-def _add_up(q_terms: DataFrame, pairs: DataFrame, postings: DataFrame) -> DataFrame:
-    """``(q, doc_id, score)``: the parts that the terms ``q_terms(q, term)`` add to the documents of ``pairs(q, doc_id)``."""
-    return pairs.join(q_terms, "q").join(postings, ["term", "doc_id"]).groupBy("q", "doc_id").agg(F.sum("part").alias("score"))
+    return index.join(frequencies, "term").select("term", "doc_id", (idf * F.col("tf") * F.lit(K1 + 1) / (F.col("tf") + norm)).alias("part"))
 
 
 def candidates(q_terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    """``(q, doc_id, score)`` for every document that can be among a query's top ``k``, and few others.
-
-    The documents to which a term adds most are scored first; the ``k``-th best
-    of them is a floor that the top ``k`` reach. A term never adds more than its
-    largest part. Terms with the smallest bounds, which together stay well below
-    the floor, therefore find no document of their own: the other terms find
-    the documents, and those that cannot reach the floor even with all bounds of
-    the rest are skipped before they are scored in full.
+    """``(q, doc_id, score)``: the best ``k`` documents of every query in each share of the documents, scores rounded to 6 decimals.
+
+    All postings of a document are in one share. A task adds up the scores of a
+    block of queries over one share, and only its best documents leave the task,
+    so the matching pairs of query and document are never written or shuffled.
     """
-    by_part = Window.partitionBy("term").orderBy(F.desc("part"), F.asc("doc_id"))
-    spark = postings.sparkSession
-    leading = stored(spark, postings.withColumn("at", F.row_number().over(by_part)).where(F.col("at") <= SEEDS * k), "leading")
-    seeds = _add_up(q_terms, q_terms.join(leading, "term").select("q", "doc_id").distinct(), postings)
-    by_score = Window.partitionBy("q").orderBy(F.desc("score"))
-    floors = seeds.withColumn("at", F.row_number().over(by_score)).where(F.col("at") == k).select("q", (F.col("score") - MARGIN).alias("floor"))
-
-    bounds = q_terms.join(leading.where("at = 1").select("term", F.col("part").alias("bound")), "term")
-    rising = Window.partitionBy("q").orderBy("bound", "term")
-    # A query without a floor has fewer than k documents at its terms' heads: all of its terms look for more.
-    judged = bounds.join(floors, "q", "left").withColumn("finds", F.sum("bound").over(rising) >= FINDING_SHARE * F.coalesce("floor", F.lit(0.0)))
-    judged = judged.withColumn("rest", F.sum(F.when(F.col("finds"), 0.0).otherwise(F.col("bound"))).over(Window.partitionBy("q")))
-    judged = stored(spark, judged, "terms")
-    found = judged.where("finds").join(postings, "term").groupBy("q", "doc_id").agg(F.sum("part").alias("found"), F.first("rest").alias("rest"), F.first("floor").alias("floor"))
-    able = found.where(F.col("floor").isNull() | (F.col("found") + F.col("rest") >= F.col("floor"))).select("q", "doc_id", "found")
-    able = stored(spark, able, "able")
-    rest = _add_up(judged.where("not finds").select("q", "term"), able.select("q", "doc_id"), postings)
-    return able.join(rest, ["q", "doc_id"], "left").select("q", "doc_id", (F.col("found") + F.coalesce("score", F.lit(0.0))).alias("score"))
+    shares = max(1, -(-postings.count() // SHARE_POSTINGS))
+    queries = q_terms.groupBy("q").agg(F.array_sort(F.collect_list("term")).alias("terms"))
+    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    part = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+    asking = queries.select("q", "terms", part("q", blocks).alias("q_block"), every(shares).alias("q_share"))
+    offered = postings.select("term", "doc_id", "part", part("doc_id", shares).alias("share"))
+    offered = offered.select("*", every(blocks).alias("block")) if blocks > 1 else offered.withColumn("block", F.lit(0))
+
+    def best(asked: pa.Table, found: pa.Table) -> pa.Table:
+        rows = [(np.array([], "int64"), np.array([], "int64"), np.array([], "float64"))]
+        if len(asked) and len(found):
+            docs, at = np.unique(found.column("doc_id").to_numpy(), return_inverse=True)
+            terms = found.column("term").combine_chunks().dictionary_encode()
+            number = {t: i for i, t in enumerate(terms.dictionary.to_pylist())}
+            codes = terms.indices.to_numpy()
+            order = np.argsort(codes, kind="stable")
+            ends = np.cumsum(np.bincount(codes, minlength=len(number)))
+            at, parts = at[order], found.column("part").to_numpy()[order]
+            # Lanes of documents: the k-th best of their maxima is a floor that the top k reach.
+            width = -(-len(docs) // LANES)
+            scores, common = np.zeros(width * LANES), {}
+            for q, words in zip(asked.column("q").to_pylist(), asked.column("terms").to_pylist()):
+                known = [number[w] for w in words if w in number]
+                if not known:
+                    continue
+                scores[:] = 0.0
+                for t in known:
+                    here = slice(ends[t - 1] if t else 0, ends[t])
+                    if t not in common and here.stop - here.start > len(docs) // 4:
+                        common[t] = np.zeros(len(scores))
+                        common[t][at[here]] = parts[here]
+                    if t in common:
+                        scores += common[t]
+                    else:
+                        scores[at[here]] += parts[here]
+                floor = np.sort(scores.reshape(LANES, width).max(axis=1))[-k] if k <= LANES else 0.0
+                top = np.flatnonzero(scores >= floor - MARGIN) if floor > MARGIN else np.flatnonzero(scores)
+                rounded = np.round(scores[top], 6)
+                first = np.lexsort((top, -rounded))[:k]
+                rows.append((np.full(len(first), q), docs[top[first]], rounded[first]))
+        return pa.table([np.concatenate(c) for c in zip(*rows)], ["q", "doc_id", "score"])
+
+    pairs = asking.groupBy("q_share", "q_block").cogroup(offered.groupBy("share", "block"))
+    return pairs.applyInArrow(best, "q long, doc_id long, score double")
 
 
 def rank(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -134,8 +155,8 @@ def rank(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     distinct = q.select("qkey", F.array_distinct("tokens").alias("terms")).dropDuplicates(["qkey"])
     numbered = stored(spark, distinct.withColumn("q", F.monotonically_increasing_id()), "queries")
     q_terms = numbered.select("q", F.explode("terms").alias("term"))
-    postings = stored(spark, weighted_postings(index, q_terms.select("term").distinct()), "postings")
-    scored = candidates(q_terms, postings, k).select("q", "doc_id", F.round("score", 6).alias("score"))
+    postings = weighted_postings(index, q_terms.select("term").distinct())
+    scored = candidates(q_terms, postings, k)
     order = Window.partitionBy("q").orderBy(F.desc("score"), F.asc("doc_id"))
     top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return q.select("query_id", "qkey").join(numbered.select("qkey", "q"), "qkey").join(top, "q").select(

@@ -95,6 +95,21 @@ def test_search_with_few_or_equal_documents(spark):
         assert all(abs(g[3] - w[3]) < 2e-6 for g, w in zip(got, want))
 
 
+def test_search_hands_on_only_the_best_of_each_share(spark, monkeypatch):
+    """Every document matches every query, yet each share of the documents gives no more than k."""
+    monkeypatch.setattr(retrieval, "SHARE_POSTINGS", 700)
+    monkeypatch.setattr(retrieval, "BLOCK_QUERIES", 2)
+    texts = {d: "red " * (d % 7 + 1) + "apple " * (d % 5 + 1) + ("pear" if d % 50 == 0 else "") for d in range(1000)}
+    queries = ["red", "apple red", "pear red", "pear", "apple"]
+    index = retrieval.build_index(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    terms = spark.createDataFrame([(i, t) for i, q in enumerate(queries) for t in q.split()], "q long, term string")
+    shares = -(-index.count() // 700)
+    assert retrieval.candidates(terms, retrieval.weighted_postings(index, terms.select("term").distinct()), 3).count() <= len(queries) * 3 * shares
+    got = sorted(map(tuple, retrieval.rank(index, spark.createDataFrame(list(enumerate(queries)), "query_id long, query string"), 3).collect()))
+    want = [(i, *r) for i, q in enumerate(queries) for r in brute.bm25_rank(texts, q, 3)]
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+
+
 def test_model_test_set(spark, data_root, docs, tmp_path):
     data_dir = str(data_root / "sf0.01")
     got = {r.probe_id: r for r in corpus.model_test_set(spark, data_dir, str(tmp_path / "set")).collect()}
