@@ -129,7 +129,8 @@ def model_test_set(spark: SparkSession, data_dir: str, path: str | None = None,
     docs = stored(spark, plain.select("doc_id", F.concat_ws("\n", "title", "question_body", "response_body").alias("text"), F.col("response_body").alias("answer")), "corpus")
 
     probes = _probes(spark, data_dir).where(F.size(text.tokens("query")) > 0)
-    ranked = retrieval.rank(stored(spark, retrieval.build_index(docs), "index"), probes, k)
+    # Stored, so that Spark knows how few rows there are and leaves the texts where they are.
+    ranked = stored(spark, retrieval.rank(stored(spark, retrieval.build_index(docs), "index"), probes, k), "ranked")
     found = F.array_sort(F.collect_list(F.struct("rank", "doc_id", "text")))
     contexts = ranked.join(docs.select("doc_id", "text"), "doc_id").groupBy("query_id").agg(found.alias("found"))
     answers = docs.select(F.col("doc_id").alias("target_question_id"), F.col("answer").alias("expected_answer"))
