@@ -3,12 +3,12 @@
 Vectors are signed feature hashes of a chunk's tokens (Weinberger et al.,
 "Feature Hashing for Large Scale Multitask Learning", ICML 2009), L2
 normalized, so cosine similarity approximates the cosine of the term-count
-vectors. They need no model and are computed row by row in the JVM.
+vectors. They need no model.
 
 For search, the chunks are divided into groups around centres, and each probe
 visits the groups whose centres are nearest to it. Within a group, blocks of
-probes meet shares of the chunks: each pair of a block and a share is one matrix
-product in one task, and only its best ``k`` chunks per probe leave the task. A
+probes meet shares of the chunks: each pair of a block and a share is multiplied
+slice by slice in one task, and only its best ``k`` chunks per probe leave the task. A
 probe that visits every group gets the exact result.
 """
 
@@ -18,42 +18,42 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusmill.sources.tables import cut_lineage
+from corpusmill.sources.tables import stored
 
 DIMENSIONS = 256
 #: Probes and chunks that meet in one task.
-BLOCK_PROBES, SHARE_CHUNKS = 2_048, 20_000
+BLOCK_PROBES, SHARE_CHUNKS = 32_768, 20_000
+#: Probes whose similarities to a share are in memory at once, and parts of a share whose best chunks tell what the top must reach.
+SLICE_PROBES, LANES = 128, 64
 #: Chunks from which the centres of groups are learned, at most.
 SAMPLE_CHUNKS = 20_000
 
 
 def hashed_vector(tokens: Column, dimensions: int = DIMENSIONS) -> Column:
     """The L2-normalized signed feature hash of a token array (all zeros for no tokens)."""
-    features = F.transform(
-        tokens,
-        lambda t: F.struct(
-            F.pmod(F.xxhash64(t), F.lit(dimensions)).cast("int").alias("i"),
-            F.when(F.pmod(F.xxhash64(F.concat(t, F.lit("\u0000sign"))), F.lit(2)) == 0, F.lit(1.0))
-            .otherwise(F.lit(-1.0))
-            .alias("s"),
-        ),
-    )
-    counts = F.aggregate(
-        features,
-        F.array_repeat(F.lit(0.0), dimensions),
-        lambda acc, f: F.transform(acc, lambda x, i: F.when(i == f["i"], x + f["s"]).otherwise(x)),
-    )
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda a, x: a + x * x))
-    # Lambdas see only their own arguments: an outer expression inside a lambda
-    # would be evaluated again for every element.
-    return F.zip_with(
-        counts,
-        F.array_repeat(norm, dimensions),
-        lambda x, n: F.when(n > 0, x / n).otherwise(F.lit(0.0)),
-    )
+    # Each token as its place in the vector, one-based, with the sign of what it adds there.
+    place = lambda t: (F.pmod(F.xxhash64(t), F.lit(dimensions)) + 1).cast("int")
+    sign = lambda t: F.when(F.pmod(F.xxhash64(F.concat(t, F.lit("\u0000sign"))), F.lit(2)) == 0, 1).otherwise(-1)
+
+    @F.arrow_udf("array<double>")
+    def vectors(features: pa.Array) -> pa.Array:
+        parts = []
+        for at in range(0, len(features), 2_048):
+            lists = features[at : at + 2_048]
+            values = lists.flatten().to_numpy(zero_copy_only=False)
+            rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            counts = np.bincount(rows * dimensions + np.abs(values) - 1, np.sign(values), len(lists) * dimensions).reshape(-1, dimensions)
+            norms = np.sqrt((counts * counts).sum(axis=1, keepdims=True))
+            offsets = np.arange(len(lists) + 1, dtype="int32") * dimensions
+            unit = pa.array((counts / np.where(norms > 0, norms, 1)).ravel())
+            parts.append(pa.ListArray.from_arrays(pa.array(offsets), unit, mask=lists.is_null() if lists.null_count else None))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.float64()))
+
+    return vectors(F.transform(tokens, lambda t: place(t) * sign(t)))
 
 
 def is_direction(vector: Column, dimensions: int) -> Column:
@@ -69,6 +69,11 @@ def unit_vector(vector: Column) -> Column:
     return F.zip_with(doubles, F.array_repeat(norm, F.size(vector)), lambda x, n: x / n)
 
 
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def fit_centres(chunks: DataFrame, total: int, rounds: int = 10) -> np.ndarray:
     """Centres of about the square root of ``total`` groups, by k-means on at most ``SAMPLE_CHUNKS`` chunks."""
     sample = chunks.orderBy(F.xxhash64("doc_id", "chunk_index"), "doc_id", "chunk_index").limit(SAMPLE_CHUNKS)
@@ -88,8 +93,11 @@ def nearest_groups(centres: np.ndarray, count: int):
 
     @F.pandas_udf("array<int>")
     def groups(vectors: pd.Series) -> pd.Series:
-        order = np.argsort(-(np.stack(vectors) @ centres.T), axis=1, kind="stable")
-        return pd.Series(list(order[:, :count].astype("int32")))
+        nearest = []
+        for at in range(0, len(vectors), 1_000):
+            order = np.argsort(-(np.stack(vectors[at : at + 1_000]) @ centres.T), axis=1, kind="stable")
+            nearest.extend(order[:, :count].astype("int32"))
+        return pd.Series(nearest)
 
     return groups
 
@@ -103,7 +111,7 @@ def search(probes: DataFrame, chunks: DataFrame, k: int = 5, visited: float = 1.
     that a probe visits: with 1 the result is exact, with less it may miss chunks.
     """
     spark = chunks.sparkSession
-    probes, chunks = cut_lineage(spark, probes.select("probe_id", "vector")), cut_lineage(spark, chunks.select("doc_id", "chunk_index", "vector"))
+    probes, chunks = stored(spark, probes.select("probe_id", "vector"), "probes"), stored(spark, chunks.select("doc_id", "chunk_index", "vector"), "chunks")
     total = chunks.count()
     if visited < 1 and total:
         centres = fit_centres(chunks, total)
@@ -125,20 +133,32 @@ def search(probes: DataFrame, chunks: DataFrame, k: int = 5, visited: float = 1.
         "doc_id", "chunk_index", "vector", "group", every("blocks").alias("block"), part("shares", "doc_id", "chunk_index").alias("share")
     )
 
-    def best(p: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        columns = ["probe_id", "doc_id", "chunk_index", "similarity"]
-        if p.empty or c.empty:
-            return pd.DataFrame(columns=columns)
-        c = c.sort_values(["doc_id", "chunk_index"])
-        scores = np.round(np.stack(p["probe"]) @ np.stack(c["vector"]).T, decimals)
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        found = c[["doc_id", "chunk_index"]].iloc[top.ravel()].reset_index(drop=True)
-        found["probe_id"] = np.repeat(p["probe_id"].to_numpy(), top.shape[1])
-        found["similarity"] = np.take_along_axis(scores, top, axis=1).ravel()
-        return found[columns]
+    def best(p: pa.Table, c: pa.Table) -> pa.Table:
+        names = ["probe_id", "doc_id", "chunk_index", "similarity"]
+        rows = [tuple(np.array([], t) for t in ("int64", "int64", "int32", "float64"))]
+        if len(p) and len(c):
+            order = np.lexsort((c.column("chunk_index").to_numpy(), c.column("doc_id").to_numpy()))
+            docs, places, asked = c.column("doc_id").to_numpy()[order], c.column("chunk_index").to_numpy()[order], p.column("probe_id").to_numpy()
+            offered, probe = _matrix(c.column("vector"))[order], _matrix(p.column("probe"))
+            # Lanes of chunks: the k-th best of their maxima is a floor that the top k reach.
+            width = -(-len(docs) // LANES)
+            scores = np.full((SLICE_PROBES, width * LANES), -np.inf)
+            for at in range(0, len(asked), SLICE_PROBES):
+                some = probe[at : at + SLICE_PROBES]
+                here = scores[: len(some)]
+                here[:, : len(docs)] = some @ offered.T
+                floors = np.sort(here.reshape(len(some), LANES, width).max(axis=2), axis=1)[:, -k] if k <= LANES else np.full(len(some), -np.inf)
+                for i, floor in enumerate(floors):
+                    # Rounding may lift a score to one just above it.
+                    top = np.flatnonzero(here[i, : len(docs)] >= floor - 2 * 10.0**-decimals)
+                    rounded = np.round(here[i, top], decimals)
+                    first = np.lexsort((top, -rounded))[:k]
+                    top = top[first]
+                    rows.append((np.full(len(top), asked[at + i]), docs[top], places[top], rounded[first]))
+        return pa.table([np.concatenate(column) for column in zip(*rows)], names)
 
     pairs = asking.groupBy("p_group", "p_block", "p_share").cogroup(offered.groupBy("group", "block", "share"))
-    scored = pairs.applyInPandas(best, "probe_id long, doc_id long, chunk_index int, similarity double")
+    scored = pairs.applyInArrow(best, "probe_id long, doc_id long, chunk_index int, similarity double")
     order = Window.partitionBy("probe_id").orderBy(F.desc("similarity"), "doc_id", "chunk_index")
     return (
         scored.withColumn("rank", F.row_number().over(order))
