@@ -48,18 +48,35 @@ def tokenized(corpus: DataFrame) -> DataFrame:
     return corpus.select("doc_id", text.tokens("text").alias("tokens")).where(F.size("tokens") > 0)
 
 
+def term_counts(tokens: Column | str) -> Column:
+    """The distinct tokens of each document with their number, as ``array<struct<term, tf>>``."""
+
+    @F.arrow_udf("array<struct<term: string, tf: int>>")
+    def counted(lists: pa.Array) -> pa.Array:
+        parts = []
+        for at in range(0, len(lists), 1_000):
+            some = lists[at : at + 1_000]
+            terms = some.flatten().dictionary_encode()
+            size = max(1, len(terms.dictionary))
+            docs = np.repeat(np.arange(len(some)), some.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            found, counts = np.unique(docs * size + terms.indices.to_numpy(zero_copy_only=False), return_counts=True)
+            ends = np.searchsorted(found, np.arange(len(some) + 1) * size).astype("int32")
+            pairs = pa.StructArray.from_arrays([terms.dictionary.take(pa.array(found % size)), pa.array(counts.astype("int32"))], ["term", "tf"])
+            parts.append(pa.ListArray.from_arrays(pa.array(ends), pairs))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct([("term", pa.string()), ("tf", pa.int32())])))
+
+    return counted(tokens)
+
+
 def build_index(corpus: DataFrame) -> DataFrame:
-    """Postings ``(term, doc_id, tf, doc_len)``.
+    """Postings ``(term, doc_id, tf, doc_len)`` of a corpus with one row per document.
 
-    When ``corpus`` is hash partitioned by ``doc_id`` (as merged documents
-    are), the per-document term count runs without a shuffle.
+    Each document's terms are counted where it is, so no posting is shuffled.
     """
     # Documents without terms leave only after the split: a filter before it, which a plain explode implies, would split every text twice.
-    docs = corpus.select("doc_id", text.tokens("text").alias("tokens")).select("*", F.size("tokens").alias("doc_len"))
-    terms = docs.select("doc_id", "doc_len", F.explode_outer("tokens").alias("term")).where("term is not null")
-    return terms.groupBy("doc_id", "term").agg(
-        F.count("*").cast("int").alias("tf"), F.first("doc_len").cast("int").alias("doc_len")
-    ).select("term", "doc_id", "tf", "doc_len")
+    docs = corpus.select("doc_id", text.tokens("text").alias("tokens"))
+    counted = docs.select("doc_id", F.size("tokens").alias("doc_len"), term_counts("tokens").alias("terms"))
+    return counted.select("doc_id", "doc_len", F.inline_outer("terms")).where("term is not null").select("term", "doc_id", "tf", "doc_len")
 
 
 def collection_stats(index: DataFrame) -> tuple[int, float]:

@@ -198,3 +198,10 @@ def test_approx_top_terms_within_bounds(spark, data_root, docs):
     for term, true in df.items():
         if true >= f + 0.02 * n:
             assert term in got
+
+
+def test_postings_are_counted_where_their_document_is(spark, capsys):
+    index = retrieval.build_index(spark.createDataFrame([(1, "b a B"), (2, ""), (3, None), (4, "a")], "doc_id long, text string"))
+    assert sorted(map(tuple, index.collect())) == [("a", 1, 1, 3), ("a", 4, 1, 1), ("b", 1, 2, 3)]
+    index.explain()
+    assert "Exchange" not in capsys.readouterr().out
