@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text
-from corpusmill.operators import retrieval
+from corpusmill.operators import retrieval, revisions
 from corpusmill.plans import clean, corpus
 from tests import brute
 from tests.compare import duck
@@ -205,3 +205,9 @@ def test_postings_are_counted_where_their_document_is(spark, capsys):
     assert sorted(map(tuple, index.collect())) == [("a", 1, 1, 3), ("a", 4, 1, 1), ("b", 1, 2, 3)]
     index.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_questions_of_all_tags_are_dealt_once(spark, data_root, capsys):
+    questions = spark.read.parquet(str(data_root / "sf0.001" / "questions.parquet"))
+    revisions.latest_questions(questions, by_tag=True).groupBy("question_id").agg(F.max("body")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
