@@ -62,7 +62,11 @@ class ItemStore:
     def items(self, run: str | None = None) -> DataFrame:
         """The current rows, and whether ``run`` wrote them (``refreshed``)."""
         side = self._last()[0]
-        rows = self._table(side, "rows").join(self._newest(side).select(*self.key, "run"), [*self.key, "run"])
+        rows, runs = self._table(side, "rows"), self._table(side, "runs").select("run").limit(2).collect()
+        if len(runs) == 1:  # no item has an older version
+            rows = rows.where((F.col("run") == runs[0].run) & F.col("digest").isNotNull())
+        else:
+            rows = rows.join(self._newest(side).select(*self.key, "run"), [*self.key, "run"])
         return rows.select(*self.columns, F.col("run").eqNullSafe(F.lit(run)).alias("refreshed"))
 
     def refresh(self, current: DataFrame, scope: DataFrame | None = None, rows: Callable[[DataFrame], DataFrame] = lambda changed: changed, until: str | None = None) -> str:
@@ -75,6 +79,11 @@ class ItemStore:
         """
         run = uuid.uuid4().hex
         side, number, _ = self._last()
+        if not number:  # all items are new: their rows go to the store without a comparison
+            self._write(side, rows(current).select(*self.columns, "digest"), run)
+            if not self._table(side, "rows").where(F.col("run") == run).isEmpty():
+                self._enter(side, 1, run, until, "append")
+            return run
         before = self._newest(side).select(*self.key, F.col("digest").alias("before"))
         if scope is not None:
             before = before.join(scope, scope.columns, "left_semi")
@@ -83,10 +92,13 @@ class ItemStore:
         if not changed.isEmpty():
             gone = changed.where("digest is null").select(*self.key, "digest")
             new = rows(changed.where("digest is not null")).select(*self.columns, "digest").unionByName(gone, allowMissingColumns=True)
-            new.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{self.root}/{side}/rows")
+            self._write(side, new, run)
             self._enter(side, number + 1, run, until, "append")
         return run
 
+    def _write(self, side: str, rows: DataFrame, run: str) -> None:
+        rows.withColumn("run", F.lit(run)).write.mode("append").option("compression", "zstd").parquet(f"{self.root}/{side}/rows")
+
     def _enter(self, side: str, number: int, run: str, until: str | None, mode: str) -> None:
         self.spark.createDataFrame([(number, run, until)], RUNS).coalesce(1).write.mode(mode).parquet(f"{self.root}/{side}/runs")
 
@@ -102,7 +114,7 @@ class ItemStore:
             run = uuid.uuid4().hex
             newest = self._newest(side)
             current = rows.join(newest.select(*self.key, "run"), [*self.key, "run"]).withColumn("run", F.lit(run))
-            current.repartitionByRange(files, *self.key).sortWithinPartitions(*self.key).write.mode("overwrite").parquet(f"{self.root}/{idle}/rows")
+            current.repartitionByRange(files, *self.key).sortWithinPartitions(*self.key).write.mode("overwrite").option("compression", "zstd").parquet(f"{self.root}/{idle}/rows")
             self._enter(idle, number + 1, run, until, "overwrite")
             side, idle = idle, side
         elif self._table(idle, "rows").isEmpty():

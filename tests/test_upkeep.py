@@ -89,3 +89,10 @@ def test_a_replayed_batch_is_stored_once(spark, sf, tmp_path):
     before = kept()
     store.apply(*tables, batch="7")
     assert kept() == before
+
+
+def test_first_run_writes_each_item_once(spark, tmp_path, monkeypatch):
+    store = ItemStore(spark, str(tmp_path), "id long", "text string")
+    monkeypatch.setattr("corpusmill.operators.item_store.stored", lambda *args: pytest.fail("items are written before they reach the store"))
+    run = store.refresh(spark.createDataFrame([(1, "a", "x"), (2, None, "y")], "id long, text string, digest string"), until="2025-01-31")
+    assert rows(store.items(run).collect()) == [(1, "a", True), (2, None, True)] and store.until() == "2025-01-31"
