@@ -108,3 +108,11 @@ def test_copies_of_shingle_sets(spark):
     assert {(r.id_a, r.id_b): r.jaccard for r in rows} == want and len(rows) == len(want)
     links = {frozenset(r) for r in similarity.similar_links(frame, 0.8).collect()}
     assert links == {frozenset(p) for p in ((1, 2), (1, 7), (1, 3), (4, 5), (4, 6))}
+
+
+def test_shingle_sets_split_each_text_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b"), (3, None)], "id long, text string")
+    sets = similarity.shingle_sets(docs, "id", docs["text"])
+    assert [(r.id, len(r.shingles)) for r in sets.collect()] == [(1, 2)]
+    sets.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
