@@ -7,8 +7,10 @@ import json
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
+from corpusmill.functions import entities
 from corpusmill.operators import similarity
 from corpusmill.plans import clean, corpus, profiles, sql, storage, tags, texts
 from tests.compare import duck
@@ -116,3 +118,11 @@ def test_shingle_sets_split_each_text_once(spark, capsys):
     assert [(r.id, len(r.shingles)) for r in sets.collect()] == [(1, 2)]
     sets.explain()
     assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
+def test_entities_in_parts_of_a_batch():
+    values = [None, "a &amp; b", "plain", "", "&lt;&#233;"] * (entities.SLICE_TEXTS // 2)
+    want = [v if v is None else html.unescape(v) for v in values]
+    assert entities.unescape_texts(pa.array(values)).to_pylist() == want
+    assert entities.unescape_texts(pa.array(values)[3:]).to_pylist() == want[3:]
+    assert entities.unescape_texts(pa.array([], "string")).to_pylist() == []
