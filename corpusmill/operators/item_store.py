@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusmill.sources import sinks
@@ -27,6 +27,8 @@ RUNS = "number long, run string, until string"
 SIDES = ("a", "b")
 #: Size of the files that compaction writes.
 FILE_BYTES = 64_000_000
+#: Keys of unchanged items that may be sent to every executor.
+BROADCAST_KEYS = 1_000_000
 
 
 class ItemStore:
@@ -59,6 +61,14 @@ class ItemStore:
         newest = rows.groupBy(*self.key).agg(F.max(F.struct("number", "run", "digest")).alias("newest")).select(*self.key, "newest.run", "newest.digest")
         return newest.where("digest is not null")
 
+    def _current(self, side: str, tasks: int) -> DataFrame:
+        """The rows of the newest version of each item, sorted by key in ``tasks`` partitions. Texts move once."""
+        rows = self._table(side, "rows").join(F.broadcast(self._table(side, "runs").select("run", "number")), "run").dropna(subset=self.key)
+        version = F.struct("number", "run")
+        newest = F.max(version).over(Window.partitionBy(*self.key))
+        dealt = rows.repartition(tasks, *self.key).withColumn("newest", newest)
+        return dealt.where((version == F.col("newest")) & F.col("digest").isNotNull()).drop("number", "newest")
+
     def items(self, run: str | None = None) -> DataFrame:
         """The current rows, and whether ``run`` wrote them (``refreshed``)."""
         side = self._last()[0]
@@ -69,13 +79,15 @@ class ItemStore:
             rows = rows.join(self._newest(side).select(*self.key, "run"), [*self.key, "run"])
         return rows.select(*self.columns, F.col("run").eqNullSafe(F.lit(run)).alias("refreshed"))
 
-    def refresh(self, current: DataFrame, scope: DataFrame | None = None, rows: Callable[[DataFrame], DataFrame] = lambda changed: changed, until: str | None = None) -> str:
+    def refresh(self, current: DataFrame, scope: DataFrame | None = None, rows: Callable[[DataFrame], DataFrame] = lambda changed: changed, until: str | None = None, is_stored: bool = False) -> str:
         """Bring the store up to date with ``current(key, digest, ...)``; returns the name of this run.
 
         An item changed if its digest did; ``rows`` turns changed items into the
         rows to store. With ``scope``, which has some of the key's columns,
         ``current`` holds the items of that scope alone and the others stay.
-        Nothing is written when nothing changed.
+        Nothing is written when nothing changed. Rows that are not stored yet
+        (``is_stored``) are stored first, as they are read twice: keys and digests tell
+        what changed, so that the texts need not be shuffled for it.
         """
         run = uuid.uuid4().hex
         side, number, _ = self._last()
@@ -87,11 +99,15 @@ class ItemStore:
         before = self._newest(side).select(*self.key, F.col("digest").alias("before"))
         if scope is not None:
             before = before.join(scope, scope.columns, "left_semi")
-        both = current.join(before, self.key, "full_outer")
-        changed = stored(self.spark, both.where(~F.col("digest").eqNullSafe(F.col("before"))).drop("before"), "changed-items")
-        if not changed.isEmpty():
-            gone = changed.where("digest is null").select(*self.key, "digest")
-            new = rows(changed.where("digest is not null")).select(*self.columns, "digest").unionByName(gone, allowMissingColumns=True)
+        if not is_stored:
+            current = stored(self.spark, current, "current-items")
+        both = stored(self.spark, current.select(*self.key, "digest").join(before, self.key, "full_outer"), "compared-items")
+        is_same = F.col("digest").eqNullSafe(F.col("before"))
+        if not both.where(~is_same).isEmpty():
+            same = both.where(is_same).select(*self.key)
+            changed = current.join(F.broadcast(same) if same.count() <= BROADCAST_KEYS else same, self.key, "left_anti")
+            gone = both.where("digest is null").select(*self.key, "digest")
+            new = rows(changed).select(*self.columns, "digest").unionByName(gone, allowMissingColumns=True)
             self._write(side, new, run)
             self._enter(side, number + 1, run, until, "append")
         return run
@@ -108,13 +124,13 @@ class ItemStore:
         idle = SIDES[1 - SIDES.index(side)]
         rows = self._table(side, "rows")
         written, n_runs = rows.count(), self._table(side, "runs").count()
-        if n_runs > 1 or written > self.items().count():
-            share = self.items().count() / written
+        kept = self.items().count()
+        if n_runs > 1 or written > kept:
+            share = kept / written
             files = max(1, int(sinks.data_files(self.spark, f"{self.root}/{side}/rows")[1] * share) // FILE_BYTES)
             run = uuid.uuid4().hex
-            newest = self._newest(side)
-            current = rows.join(newest.select(*self.key, "run"), [*self.key, "run"]).withColumn("run", F.lit(run))
-            current.repartitionByRange(files, *self.key).sortWithinPartitions(*self.key).write.mode("overwrite").option("compression", "zstd").parquet(f"{self.root}/{idle}/rows")
+            current = self._current(side, files).withColumn("run", F.lit(run)).sortWithinPartitions(*self.key)
+            current.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.root}/{idle}/rows")
             self._enter(idle, number + 1, run, until, "overwrite")
             side, idle = idle, side
         elif self._table(idle, "rows").isEmpty():

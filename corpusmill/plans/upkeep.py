@@ -36,8 +36,8 @@ def changed_documents(spark: SparkSession, data_dir: str, since: str | None, unt
     return clean.all_tag_documents(wanted, post_ops.answers_ever_to(answers, wanted)), touched
 
 
-def refresh_documents(store: ItemStore, docs: DataFrame, touched: DataFrame | None, until: str | None = None) -> str:
-    return store.refresh(docs.withColumn("digest", docs_ops.content_digest(*CONTENT)), touched, until=until)
+def refresh_documents(store: ItemStore, docs: DataFrame, touched: DataFrame | None, until: str | None = None, is_stored: bool = False) -> str:
+    return store.refresh(docs.withColumn("digest", docs_ops.content_digest(*CONTENT)), touched, until=until, is_stored=is_stored)
 
 
 def run_update(spark: SparkSession, data_dir: str, root: str, until: str | None = None) -> None:
@@ -50,7 +50,7 @@ def run_update(spark: SparkSession, data_dir: str, root: str, until: str | None
     reached = [documents.until(), passages.until()]
     docs, touched = changed_documents(spark, data_dir, None if None in reached else min(reached), until)
     docs = stored(spark, docs, "documents")
-    refresh_documents(documents, docs, touched, until)
+    refresh_documents(documents, docs, touched, until, is_stored=True)
     texts = retrieval.corpus_text(docs_ops.merge_by_question(docs))
     passages.refresh(texts, None if touched is None else touched.withColumnRenamed("question_id", "doc_id"), until)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from corpusmill.operators import item_store
 from corpusmill.operators.incremental import DocumentStore
 from corpusmill.operators.item_store import ItemStore
 from corpusmill.plans import clean, corpus, upkeep
@@ -96,3 +97,27 @@ def test_first_run_writes_each_item_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("corpusmill.operators.item_store.stored", lambda *args: pytest.fail("items are written before they reach the store"))
     run = store.refresh(spark.createDataFrame([(1, "a", "x"), (2, None, "y")], "id long, text string, digest string"), until="2025-01-31")
     assert rows(store.items(run).collect()) == [(1, "a", True), (2, None, True)] and store.until() == "2025-01-31"
+
+
+def test_compaction_moves_texts_once(store):
+    load(store, (1, "a"), (2, "b"), (3, "c"))
+    load(store, (1, "a"), (2, "x"))
+    current = store._current("a", 2)
+    assert rows(current.select("id", "value").collect()) == [(1, "a"), (2, "x")]
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan.replace("BroadcastHashJoin", "")
+
+
+def test_unchanged_texts_are_told_by_their_digests(store, monkeypatch):
+    """The texts of items meet the stored ones by key and digest alone."""
+    load(store, (1, "a"), (2, "b"), (3, "c"))
+    kept = {}
+    keep = item_store.stored
+    monkeypatch.setattr(item_store, "stored", lambda spark, df, name: kept.setdefault(name, keep(spark, df, name)))
+    run = load(store, (1, "a"), (2, "x"), (4, "d"))
+    assert "value" not in kept["compared-items"].columns
+    assert rows(store.items(run).collect()) == [(1, "a", False), (2, "x", True), (4, "d", True)]
+    monkeypatch.setattr(item_store, "BROADCAST_KEYS", 0)
+    kept.clear()
+    run = load(store, (1, "a"), (2, "y"))
+    assert rows(store.items(run).collect()) == [(1, "a", False), (2, "y", True)]
