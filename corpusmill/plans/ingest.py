@@ -16,6 +16,10 @@ from corpusmill.sources.ledger import REQUEST, Fetch, RequestLedger
 from corpusmill.sources.tables import table_path, work_folder
 
 
+#: Open requests that may be sent to every executor: about 20 MB.
+BROADCAST_REQUESTS = 100_000
+
+
 def question_key() -> Column:
     """The request key of a planned window's row."""
     return F.concat(
@@ -72,7 +76,9 @@ def recorded(tries: DataFrame, max_tries: int = 6) -> Fetch:
             for batch in batches:
                 yield from api.page_frames(fetched(batch), 100)
 
-        asked = tries.select(*REQUEST, "response_id", "page", "payload").join(requests, REQUEST)
+        # Later steps have few requests left: the recorded payloads stay where they are.
+        few = F.broadcast(requests) if requests.count() <= BROADCAST_REQUESTS else requests
+        asked = tries.select(*REQUEST, "response_id", "page", "payload").join(few, REQUEST)
         asked = asked.where((F.col("page") >= F.col("next_page")) & (F.col("page") < F.col("next_page") + max_pages))
         by_request = asked.groupBy(*REQUEST, "user_name", "tag", "next_page", "failed_next")
         return by_request.agg(F.sort_array(F.collect_list(F.struct("response_id", "page", "payload"))).alias("tries")).mapInPandas(run, api.PAGE_SCHEMA)

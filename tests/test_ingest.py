@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from corpusmill.plans import ingest
 from corpusmill.plans import tags as tag_plans
 from corpusmill.sources import api
+from corpusmill.sources.tables import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -153,3 +154,12 @@ def test_ingest_and_clean(spark, sf, tmp_path):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 100
     assert spark.read.parquet(f"{tmp_path}/unfinished").count() > 0
     assert (tmp_path / "cleaned" / got[0].user_name / got[0].tag).is_dir()
+
+
+def test_recorded_tries_of_few_requests_stay_where_they_are(spark):
+    # Made-up responses.
+    tries = spark.createDataFrame([(i, "answers", str(i), 1, '{"items": [], "has_more": false}') for i in range(5)], "response_id long, kind string, request_key string, page int, payload string")
+    requests = spark.createDataFrame([("answers", "3", "ana", "sql", 1, 0)], "kind string, request_key string, user_name string, tag string, next_page int, failed_next int")
+    pages = ingest.recorded(tries)(cut_lineage(spark, requests), 10)
+    assert [(r.request_key, r.page, r.more) for r in pages.collect()] == [("3", 1, False)]
+    assert "SortMergeJoin" not in pages._jdf.queryExecution().sparkPlan().toString()
