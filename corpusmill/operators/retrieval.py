@@ -184,14 +184,13 @@ def rank(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 def chunk(corpus: DataFrame, size: int = 200, keep: Sequence[str] = ()) -> DataFrame:
     """Fixed-size token passages ``(doc_id, chunk_index, n_tokens, text)`` without overlap, with the columns ``keep`` of their document.
 
-    A document's tokens are cut before its rows part, so that no passage carries all of them.
-    Documents without tokens leave afterwards, as a filter on tokens would split every text twice.
+    A document's text is cut before its rows part, so that no passage carries all of it.
+    Documents without tokens leave afterwards, as a filter on passages would cut every text twice.
     """
-    docs = corpus.select("doc_id", *keep, text.tokens("text").alias("tokens"))
-    last = F.greatest(F.floor((F.size("tokens") - 1) / F.lit(size)).cast("int"), F.lit(0))
-    parts = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("tokens", i * size + 1, F.lit(size)))
-    return docs.select("doc_id", *keep, F.posexplode_outer(parts).alias("chunk_index", "part")).where(F.size("part") > 0).select(
-        "doc_id", *keep, "chunk_index", F.size("part").alias("n_tokens"), F.array_join("part", " ").alias("text")
+    parts = F.posexplode_outer(text.token_passages("text", size)).alias("chunk_index", "part")
+    spaces = F.length("part") - F.length(F.replace("part", F.lit(" "), F.lit("")))
+    return corpus.select("doc_id", *keep, parts).where("part is not null").select(
+        "doc_id", *keep, "chunk_index", (spaces + 1).alias("n_tokens"), F.col("part").alias("text")
     )
 
 

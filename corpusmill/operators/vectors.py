@@ -19,9 +19,11 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusmill.functions.hashes import xxhash64
 from corpusmill.sources.tables import stored
 
 DIMENSIONS = 256
@@ -34,26 +36,28 @@ SAMPLE_CHUNKS = 20_000
 
 
 def hashed_vector(tokens: Column, dimensions: int = DIMENSIONS) -> Column:
-    """The L2-normalized signed feature hash of a token array (all zeros for no tokens)."""
-    # Each token as its place in the vector, one-based, with the sign of what it adds there.
-    place = lambda t: (F.pmod(F.xxhash64(t), F.lit(dimensions)) + 1).cast("int")
-    sign = lambda t: F.when(F.pmod(F.xxhash64(F.concat(t, F.lit("\u0000sign"))), F.lit(2)) == 0, 1).otherwise(-1)
+    """The L2-normalized signed feature hash of a token array (all zeros for no tokens), or of a text with its tokens parted by single spaces."""
 
     @F.arrow_udf("array<double>")
-    def vectors(features: pa.Array) -> pa.Array:
+    def vectors(texts: pa.Array) -> pa.Array:
         parts = []
-        for at in range(0, len(features), 2_048):
-            lists = features[at : at + 2_048]
-            values = lists.flatten().to_numpy(zero_copy_only=False)
+        for at in range(0, len(texts), 2_048):
+            lists = texts[at : at + 2_048]
+            lists = lists if pa.types.is_list(lists.type) else pc.split_pattern(lists, " ")
+            words = lists.flatten().dictionary_encode()
+            # Each distinct token is hashed once: to its place in the vector and the sign of what it adds there.
+            places = xxhash64(words.dictionary) % dimensions
+            signs = 1 - 2 * (xxhash64(pc.binary_join_element_wise(words.dictionary, "\u0000sign", "")) % 2)
+            found = words.indices.to_numpy(zero_copy_only=False)
             rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            counts = np.bincount(rows * dimensions + np.abs(values) - 1, np.sign(values), len(lists) * dimensions).reshape(-1, dimensions)
+            counts = np.bincount(rows * dimensions + places[found], signs[found], len(lists) * dimensions).reshape(-1, dimensions)
             norms = np.sqrt((counts * counts).sum(axis=1, keepdims=True))
             offsets = np.arange(len(lists) + 1, dtype="int32") * dimensions
             unit = pa.array((counts / np.where(norms > 0, norms, 1)).ravel())
             parts.append(pa.ListArray.from_arrays(pa.array(offsets), unit, mask=lists.is_null() if lists.null_count else None))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.float64()))
 
-    return vectors(F.transform(tokens, lambda t: place(t) * sign(t)))
+    return vectors(tokens)
 
 
 def is_direction(vector: Column, dimensions: int) -> Column:

@@ -206,9 +206,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, n: int = TOP_TERMS) ->
 def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unit-length hashed bag-of-words vector per corpus chunk."""
     chunks = chunk_documents(spark, data_dir)
-    return chunks.select(
-        "doc_id", "chunk_index", vectors.hashed_vector(F.split("text", " ")).alias("vector")
-    )
+    return chunks.select("doc_id", "chunk_index", vectors.hashed_vector(F.col("text")).alias("vector"))
 
 
 def dense_search_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
